@@ -28,56 +28,73 @@ SELECT {select} FROM k
 """
 
 
-DAILY_SLEEP_SQL = _daily("daily_sleep", f"""
+def _typed(name: str, collection: str, select: str) -> str:
+    return f"""{reconcile_cte(name + "_k", f"(SELECT * FROM cand WHERE collection = '{collection}')", "subject_id, collection, day")},
+{name} AS (SELECT {select} FROM {name}_k)"""
+
+
+DAILY_SLEEP_SELECT = f"""
   subject_id, day, record_id AS id, {_int("payload->>'score'")} AS score,
   TRY_CAST(payload->>'timestamp' AS TIMESTAMPTZ) AS timestamp, pending,
-  {_contrib(["deep_sleep", "efficiency", "latency", "rem_sleep", "restfulness", "timing", "total_sleep"])}""")
+  {_contrib(["deep_sleep", "efficiency", "latency", "rem_sleep", "restfulness", "timing", "total_sleep"])}"""
 
-DAILY_ACTIVITY_SQL = _daily("daily_activity", f"""
+DAILY_ACTIVITY_SELECT = f"""
   subject_id, day, record_id AS id,
   {", ".join(_int(f"payload->>'{n}'") + f" AS {n}" for n in ["score", "active_calories", "steps", "equivalent_walking_distance", "high_activity_time", "medium_activity_time", "low_activity_time", "sedentary_time"])},
   pending,
-  {_contrib(["meet_daily_targets", "move_every_hour", "recovery_time", "stay_active", "training_frequency", "training_volume"])}""")
+  {_contrib(["meet_daily_targets", "move_every_hour", "recovery_time", "stay_active", "training_frequency", "training_volume"])}"""
 
-DAILY_READINESS_SQL = _daily("daily_readiness", f"""
+DAILY_READINESS_SELECT = f"""
   subject_id, day, record_id AS id, {_int("payload->>'score'")} AS score,
   {_dbl("payload->>'temperature_deviation'")} AS temperature_deviation,
   {_dbl("payload->>'temperature_trend_deviation'")} AS temperature_trend_deviation, pending,
-  {_contrib(["activity_balance", "body_temperature", "hrv_balance", "previous_day_activity", "previous_night", "recovery_index", "resting_heart_rate", "sleep_balance"])}""")
+  {_contrib(["activity_balance", "body_temperature", "hrv_balance", "previous_day_activity", "previous_night", "recovery_index", "resting_heart_rate", "sleep_balance"])}"""
 
-DAILY_SPO2_SQL = _daily("daily_spo2", f"""
+DAILY_SPO2_SELECT = f"""
   subject_id, day, record_id AS id, {_dbl("payload->'spo2_percentage'->>'average'")} AS spo2_average,
-  {_int("payload->>'breathing_disturbance_index'")} AS breathing_disturbance_index, pending""")
+  {_int("payload->>'breathing_disturbance_index'")} AS breathing_disturbance_index, pending"""
 
-DAILY_STRESS_SQL = _daily("daily_stress", f"""
+DAILY_STRESS_SELECT = f"""
   subject_id, day, record_id AS id, {_int("payload->>'stress_high'")} AS stress_high,
-  {_int("payload->>'recovery_high'")} AS recovery_high, payload->>'day_summary' AS day_summary, pending""")
+  {_int("payload->>'recovery_high'")} AS recovery_high, payload->>'day_summary' AS day_summary, pending"""
 
-DAILY_RESILIENCE_SQL = _daily("daily_resilience", f"""
+DAILY_RESILIENCE_SELECT = f"""
   subject_id, day, record_id AS id, payload->>'level' AS level,
   {_dbl("payload->'contributors'->>'sleep_recovery'")} AS sleep_recovery,
   {_dbl("payload->'contributors'->>'daytime_recovery'")} AS daytime_recovery,
-  {_dbl("payload->'contributors'->>'stress'")} AS stress, pending""")
+  {_dbl("payload->'contributors'->>'stress'")} AS stress, pending"""
 
-VO2_MAX_SQL = _daily("vO2_max", f"""
-  subject_id, day, record_id AS id, {_dbl("payload->>'vo2_max'")} AS vo2_max, pending""")
+VO2_MAX_SELECT = f"""
+  subject_id, day, record_id AS id, {_dbl("payload->>'vo2_max'")} AS vo2_max, pending"""
 
-SLEEP_RECOMMENDATIONS_SQL = _daily("sleep_time", f"""
+SLEEP_RECOMMENDATIONS_SELECT = f"""
   subject_id, day, record_id AS id, payload->>'recommendation' AS recommendation,
   payload->>'status' AS status,
   {_int("payload->'optimal_bedtime'->>'start_offset'")} AS optimal_bedtime_start,
-  {_int("payload->'optimal_bedtime'->>'end_offset'")} AS optimal_bedtime_end, pending""")
+  {_int("payload->'optimal_bedtime'->>'end_offset'")} AS optimal_bedtime_end, pending"""
 
-WORKOUTS_SQL = f"""
-WITH {REQUESTS_CTE}, {SCAN_CTE}, {CANDIDATES_CTE},
-{reconcile_cte("k", "(SELECT * FROM cand WHERE collection = 'workout')", "subject_id, collection, record_id")}
-SELECT subject_id, record_id AS id, day, payload->>'activity' AS activity,
+
+DAILY_SLEEP_SQL = _daily("daily_sleep", DAILY_SLEEP_SELECT)
+DAILY_ACTIVITY_SQL = _daily("daily_activity", DAILY_ACTIVITY_SELECT)
+DAILY_READINESS_SQL = _daily("daily_readiness", DAILY_READINESS_SELECT)
+DAILY_SPO2_SQL = _daily("daily_spo2", DAILY_SPO2_SELECT)
+DAILY_STRESS_SQL = _daily("daily_stress", DAILY_STRESS_SELECT)
+DAILY_RESILIENCE_SQL = _daily("daily_resilience", DAILY_RESILIENCE_SELECT)
+VO2_MAX_SQL = _daily("vO2_max", VO2_MAX_SELECT)
+SLEEP_RECOMMENDATIONS_SQL = _daily("sleep_time", SLEEP_RECOMMENDATIONS_SELECT)
+
+WORKOUT_SELECT = f"""
+  subject_id, record_id AS id, day, payload->>'activity' AS activity,
   payload->>'intensity' AS intensity, payload->>'source' AS source,
   nullif(regexp_replace(payload->>'label', '^\\s+|\\s+$', '', 'g'), '') AS label,
   TRY_CAST(payload->>'start_datetime' AS TIMESTAMPTZ) AS start_datetime,
   TRY_CAST(payload->>'end_datetime' AS TIMESTAMPTZ) AS end_datetime,
-  {_dbl("payload->>'calories'")} AS calories, {_dbl("payload->>'distance'")} AS distance, pending
-FROM k
+  {_dbl("payload->>'calories'")} AS calories, {_dbl("payload->>'distance'")} AS distance, pending"""
+
+WORKOUTS_SQL = f"""
+WITH {REQUESTS_CTE}, {SCAN_CTE}, {CANDIDATES_CTE},
+{reconcile_cte("k", "(SELECT * FROM cand WHERE collection = 'workout')", "subject_id, collection, record_id")}
+SELECT {WORKOUT_SELECT} FROM k
 """
 
 REST_MODE_PERIODS_SQL = f"""
@@ -142,3 +159,21 @@ SELECT row_number() OVER (ORDER BY subject_id, ts, source) AS sample_id, subject
        source, bpm, pending
 FROM samples
 """
+
+
+# Every loaded table as a CTE: typed daily tables, workouts, rest-mode periods,
+# sessions (all delivered columns) and reconciled heart-rate samples.
+LOADED_CTES = f"""{REQUESTS_CTE}, {SCAN_CTE}, {CANDIDATES_CTE},
+{_typed("sleep_t", "daily_sleep", DAILY_SLEEP_SELECT + ", payload->'contributors' AS contributors_json")},
+{_typed("activity_t", "daily_activity", DAILY_ACTIVITY_SELECT + ", payload->'contributors' AS contributors_json")},
+{_typed("readiness_t", "daily_readiness", DAILY_READINESS_SELECT + ", payload->'contributors' AS contributors_json")},
+{_typed("spo2_t", "daily_spo2", DAILY_SPO2_SELECT)},
+{_typed("stress_t", "daily_stress", DAILY_STRESS_SELECT)},
+{_typed("reco_t", "sleep_time", SLEEP_RECOMMENDATIONS_SELECT)},
+{reconcile_cte("wk", "(SELECT * FROM cand WHERE collection = 'workout')", "subject_id, collection, record_id")},
+workout_t AS (SELECT {WORKOUT_SELECT} FROM wk),
+{reconcile_cte("rm", "(SELECT * FROM cand WHERE collection = 'rest_mode_period')", "subject_id, collection, record_id", cover=False)},
+rest_t AS (SELECT subject_id, record_id AS id, day AS start_day,
+                  try_strptime(payload->>'end_day', '%Y-%m-%d')::DATE AS end_day FROM rm),
+{SESSIONS_CTE},
+{HEARTRATE_CTE}"""
