@@ -1,8 +1,11 @@
 """Lazily built DataFrames shared by the jobs of one run.
 
 A ``Landing`` wraps one folder of landed tables.  Each property builds its
-DataFrame once, so jobs that need the reconciled sleep days and the sessions
-linked to them share one plan instead of rebuilding it; nothing is collected.
+DataFrame once.  Reconciled tables are checkpointed on first use (a reliable
+checkpoint in the session's shared checkpoint folder), so a job that writes
+several tables or joins one table twice computes each reconciliation once,
+and a lost executor re-reads the checkpoint instead of recomputing the
+lineage.  Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -12,13 +15,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.operators import packets as pk
+from ringlake.session import checkpoint_dir
 from ringlake.sources.landing import read_landed
 
 
 class Landing:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
         self.spark = spark
         self.folder = folder
+        self.materialize = materialize
+        if materialize:
+            checkpoint_dir(spark)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` when materializing, else return it unchanged."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.folder, name)
@@ -43,59 +54,59 @@ class Landing:
     @cached_property
     def daily_sleep(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "daily_sleep")
+        return self.keep(loads.reconciled_daily(self, "daily_sleep"))
 
     @cached_property
     def daily_activity(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "daily_activity")
+        return self.keep(loads.reconciled_daily(self, "daily_activity"))
 
     @cached_property
     def daily_readiness(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "daily_readiness")
+        return self.keep(loads.reconciled_daily(self, "daily_readiness"))
 
     @cached_property
     def daily_spo2(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "daily_spo2")
+        return self.keep(loads.reconciled_daily(self, "daily_spo2"))
 
     @cached_property
     def daily_stress(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "daily_stress")
+        return self.keep(loads.reconciled_daily(self, "daily_stress"))
 
     @cached_property
     def daily_resilience(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "daily_resilience")
+        return self.keep(loads.reconciled_daily(self, "daily_resilience"))
 
     @cached_property
     def sleep_time(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_daily(self, "sleep_time")
+        return self.keep(loads.reconciled_daily(self, "sleep_time"))
 
     @cached_property
     def vo2_max(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_by_id(self, "vO2_max")
+        return self.keep(loads.reconciled_by_id(self, "vO2_max"))
 
     @cached_property
     def workouts(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_by_id(self, "workout")
+        return self.keep(loads.reconciled_by_id(self, "workout"))
 
     @cached_property
     def rest_mode_periods(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_by_id(self, "rest_mode_period")
+        return self.keep(loads.reconciled_by_id(self, "rest_mode_period"))
 
     @cached_property
     def sleep_sessions(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_sessions(self)
+        return self.keep(loads.reconciled_sessions(self))
 
     @cached_property
     def heartrate(self) -> DataFrame:
         from ringlake.plans import loads
-        return loads.reconciled_heartrate(self)
+        return self.keep(loads.reconciled_heartrate(self))
