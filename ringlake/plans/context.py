@@ -1,11 +1,13 @@
 """Lazily built DataFrames shared by the jobs of one run.
 
 A ``Landing`` wraps one folder of landed tables.  Each property builds its
-DataFrame once.  Reconciled tables are checkpointed on first use (a reliable
-checkpoint in the session's shared checkpoint folder), so a job that writes
-several tables or joins one table twice computes each reconciliation once,
-and a lost executor re-reads the checkpoint instead of recomputing the
-lineage.  Nothing is collected to the driver.
+DataFrame once, so every use inside one query plan is the same subtree and
+Spark reuses its exchanges.  Jobs that run several actions (several writes, a
+model fit and its evaluation) construct it with ``materialize=True``: each
+reconciled table is then checkpointed on first use (a reliable checkpoint in
+the session's shared checkpoint folder), computed once per job, and re-read
+rather than recomputed after a lost executor.  Nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ringlake.sources.landing import read_landed
 
 
 class Landing:
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
         self.spark = spark
         self.folder = folder
         self.materialize = materialize

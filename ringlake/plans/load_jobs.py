@@ -59,7 +59,7 @@ def quarantine(land: Landing, collection: str, root: str) -> None:
 
 
 def _score_load(spark: SparkSession, folder: str, collection: str, columns: list[str]) -> DataFrame:
-    land = Landing(spark, folder)
+    land = Landing(spark, folder, materialize=True)
     root = warehouse_dir(spark)
     rows = getattr(land, collection)
     parent_name, child_name, fk = SCORE_TABLES[collection]
