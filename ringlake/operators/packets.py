@@ -56,16 +56,18 @@ def scan_packets(packets: DataFrame) -> DataFrame:
     day = F.when(F.col("collection") == "rest_mode_period", strict_date(F.col("f.start_day"))) \
         .otherwise(regular_day)
     pending = F.when(parsed, F.coalesce(as_bool(F.col("f.pending")), F.lit(False)))
-    return df.select(
-        "*",
+    derived = F.struct(
         parsed.alias("parsed"),
         F.when(parsed, F.lower(F.col("f.id"))).alias("record_id"),
         has_day_key.alias("has_day_key"),
         F.when(parsed, day).alias("day"),
         pending.alias("pending"),
-        F.when(~parsed, F.lit("bad_json"))
-        .when(day.isNull(), F.lit("no_day")).alias("reason"),
+        F.when(~parsed, F.lit("bad_json")).when(day.isNull(), F.lit("no_day")).alias("reason"),
     )
+    # The derived fields are produced by a generator so that later filters on
+    # them (usable packets only) are evaluated on the computed values instead
+    # of being pushed below and recomputing the parse in the filter.
+    return df.select("*", F.inline(F.array(derived)))
 
 
 def candidates(scanned: DataFrame, reqs: DataFrame) -> DataFrame:
