@@ -58,8 +58,9 @@ def quarantine(land: Landing, collection: str, root: str) -> None:
     write_version(bad, root, f"quarantine/{collection}")
 
 
-def _score_load(spark: SparkSession, folder: str, collection: str, columns: list[str]) -> DataFrame:
-    land = Landing(spark, folder, materialize=True)
+def _score_load(spark: SparkSession, folder: str, collection: str, columns: list[str],
+                land: Landing | None = None) -> DataFrame:
+    land = land or Landing(spark, folder, materialize=True)
     root = warehouse_dir(spark)
     rows = getattr(land, collection)
     parent_name, child_name, fk = SCORE_TABLES[collection]
@@ -73,24 +74,24 @@ def _score_load(spark: SparkSession, folder: str, collection: str, columns: list
     return parent.join(child.drop(fk), ["subject_id", "day"], "left").select(*columns)
 
 
-def load_daily_sleep(spark: SparkSession, folder: str) -> DataFrame:
+def load_daily_sleep(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled sleep days with their seven contributor scores."""
-    return _score_load(spark, folder, "daily_sleep", DAILY_SLEEP_COLUMNS)
+    return _score_load(spark, folder, "daily_sleep", DAILY_SLEEP_COLUMNS, land)
 
 
-def load_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def load_daily_activity(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled activity days with their six contributor scores."""
-    return _score_load(spark, folder, "daily_activity", DAILY_ACTIVITY_COLUMNS)
+    return _score_load(spark, folder, "daily_activity", DAILY_ACTIVITY_COLUMNS, land)
 
 
-def load_daily_readiness(spark: SparkSession, folder: str) -> DataFrame:
+def load_daily_readiness(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled readiness days with their eight contributor scores."""
-    return _score_load(spark, folder, "daily_readiness", DAILY_READINESS_COLUMNS)
+    return _score_load(spark, folder, "daily_readiness", DAILY_READINESS_COLUMNS, land)
 
 
 def _simple_load(spark: SparkSession, folder: str, attr: str, collection: str, table: str,
-                 columns: list[str]) -> DataFrame:
-    land = Landing(spark, folder)
+                 columns: list[str], land: Landing | None = None) -> DataFrame:
+    land = land or Landing(spark, folder)
     root = warehouse_dir(spark)
     out = write_and_read(getattr(land, attr).select(*columns), root, table)
     quarantine(land, collection, root)
@@ -129,10 +130,11 @@ def load_rest_mode_periods(spark: SparkSession, folder: str) -> DataFrame:
                         "rest_mode_periods", REST_MODE_COLUMNS)
 
 
-def load_sleep_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def load_sleep_recommendations(spark: SparkSession, folder: str,
+                               land: Landing | None = None) -> DataFrame:
     """Reconciled bedtime recommendations, one per subject and day."""
     return _simple_load(spark, folder, "sleep_time", "sleep_time", "sleep_time_recommendations",
-                        RECOMMENDATION_COLUMNS)
+                        RECOMMENDATION_COLUMNS, land)
 
 
 def sessions_frame(land: Landing) -> DataFrame:
@@ -143,9 +145,9 @@ def sessions_frame(land: Landing) -> DataFrame:
             .select(*SESSION_COLUMNS))
 
 
-def load_sleep_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def load_sleep_sessions(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled sleep sessions linked to their reconciled sleep day."""
-    land = Landing(spark, folder)
+    land = land or Landing(spark, folder)
     return write_and_read(sessions_frame(land), warehouse_dir(spark), "sleep_sessions")
 
 
@@ -158,7 +160,8 @@ def heartrate_rejects(land: Landing) -> DataFrame:
                         reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def load_heartrate(spark: SparkSession, folder: str, start_id: int = 0) -> DataFrame:
+def load_heartrate(spark: SparkSession, folder: str, start_id: int = 0,
+                   land: Landing | None = None) -> DataFrame:
     """Reconciled heart-rate samples with surrogate ids, written partitioned by local day.
 
     A full load numbers the samples from ``start_id + 1``; the largest id is
@@ -166,7 +169,7 @@ def load_heartrate(spark: SparkSession, folder: str, start_id: int = 0) -> DataF
     above it for incremental loads, so ids stay unique across loads.
     """
     from ringlake.plans.checks import record_max_id
-    land = Landing(spark, folder)
+    land = land or Landing(spark, folder)
     root = warehouse_dir(spark)
     start = start_id
     samples = loads.heartrate_with_ids(land, start).select(*HEARTRATE_COLUMNS)
