@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.operators.keys import with_ids
 from ringlake.operators.stats import exact_percentiles, long_form
 
 KEY = ["subject_id", "day"]
@@ -103,10 +104,23 @@ def drop_rare(df: DataFrame, label: Sequence[str], min_count: int = 2) -> DataFr
 def stratified_split(df: DataFrame, label: Sequence[str], test_ratio: float = 0.2,
                      seed: int = 87654321, keys: Sequence[str] = KEY) -> DataFrame:
     """Add ``is_test``: each class of n rows sends exactly round(n * ratio) rows,
-    clamped to [1, n - 1], to the test set, chosen by a seeded hash of the key."""
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    w = Window.partitionBy(*label).orderBy(h, *keys)
-    n = F.count("*").over(Window.partitionBy(*label))
-    want = F.least(F.greatest(F.round(n * test_ratio), F.lit(1)), n - 1)
-    return df.withColumn("_rank", F.row_number().over(w)).withColumn(
-        "is_test", F.col("_rank") <= want).drop("_rank")
+    clamped to [1, n - 1], to the test set, chosen by a seeded hash of the key.
+
+    A class may hold a large share of all rows, so rows are not ranked by a window
+    over the class (one task per class).  They get their position in the global
+    order (class, hash, key) from a range-partitioned sort instead; a row's rank
+    in its class is its position minus the class's first position.
+    """
+    label = list(label)
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).alias("_h")
+    ranked = with_ids(df.withColumn("_h", h), [*label, "_h", *keys], id_col="_pos")
+    classes = ranked.groupBy(*[F.col(c).alias(f"_c_{c}") for c in label]).agg(
+        F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+    same = [ranked[c].eqNullSafe(classes[f"_c_{c}"]) for c in label]
+    cond = same[0]
+    for extra in same[1:]:
+        cond = cond & extra
+    want = F.least(F.greatest(F.round(F.col("_n") * test_ratio), F.lit(1)), F.col("_n") - 1)
+    return (ranked.join(classes, cond)
+            .withColumn("is_test", (F.col("_pos") - F.col("_first") + 1) <= want)
+            .select(*df.columns, "is_test"))

@@ -60,3 +60,32 @@ def test_with_ids_dense_and_ordered_under_a_hot_key(spark):
     assert ids == list(range(11, 11 + len(rows)))
     by_order = [r["sample_id"] for r in sorted(out, key=lambda r: (r["device"], r["seq"]))]
     assert by_order == ids
+
+
+def test_stratified_split_matches_direct_ranking(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from ringlake.operators.prepare import stratified_split
+
+    day0 = dt.date(2024, 1, 1)
+    rows = ([(1, day0 + dt.timedelta(days=i), 0) for i in range(120)]     # one big class
+            + [(2, day0 + dt.timedelta(days=i), 1) for i in range(7)]
+            + [(3, day0 + dt.timedelta(days=i), None) for i in range(4)]  # null label
+            + [(4, day0, 2)])                                             # class of one
+    df = spark.createDataFrame(rows, "subject_id long, day date, bin int")
+    out = stratified_split(df, ["bin"], 0.2, 7).collect()
+    assert len(out) == len(rows)
+
+    hashed = df.select("subject_id", "day", "bin",
+                       F.xxhash64(F.lit(7), "subject_id", "day").alias("h")).collect()
+    want = {}
+    for cls in {r["bin"] for r in hashed}:
+        members = sorted((r for r in hashed if r["bin"] == cls),
+                         key=lambda r: (r["h"], r["subject_id"], r["day"]))
+        n = len(members)
+        k = min(max(math.floor(n * 0.2 + 0.5), 1), n - 1)
+        for i, r in enumerate(members):
+            want[(r["subject_id"], r["day"])] = i < k
+    assert {(r["subject_id"], r["day"]): r["is_test"] for r in out} == want
