@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.operators.stats import centered_gram
+from ringlake.session import checkpoint_dir
 
 
 def student_t(spark: SparkSession, dof: float):
@@ -191,30 +192,54 @@ def f1_table(pred: DataFrame, label: str = "label", prediction: str = "predictio
     return per.unionByName(macro).unionByName(weighted_row)
 
 
+def running_sums(df: DataFrame, order: Column, cols: list[str], partitions: int | None = None
+                 ) -> DataFrame:
+    """Add ``run_<c>``: the sum of ``c`` over all rows at or before each row in ``order``
+    (a unique order).  Rows are range-partitioned on ``order`` and checkpointed; each
+    partition's running sums are shifted by the totals of the partitions before it,
+    whose table has one row per partition, so no task ever sees all rows."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in cols])
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0))
+                                       .alias(f"_off_{c}") for c in cols])
+    return (local.join(F.broadcast(offsets), "_part")
+            .select(*df.columns, *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"run_{c}")
+                                   for c in cols]))
+
+
 def roc_table(pred: DataFrame, score: str, positive: Column | None = None) -> DataFrame:
     """ROC points at every distinct score (and +infinity) with the trapezoid AUC.
 
-    Predictions are first reduced to one row per distinct score, so the
-    running sums order the distinct thresholds only.
+    Predictions are first reduced to one row per distinct score; the running
+    counts over falling thresholds are distributed (``running_sums``).  As the
+    threshold falls fpr and tpr never decrease, so the curve ordered by (fpr, tpr)
+    is the curve ordered by falling threshold, and each point's trapezoid back to
+    the previous point follows from its own counts: no row needs its neighbour.
     """
     pos = positive if positive is not None else F.col("label") == 2
-    per = pred.groupBy(F.col(score).alias("threshold")).agg(
+    per = pred.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.count(F.when(pos, 1)).alias("p"), F.count(F.when(~pos, 1)).alias("q"))
     inf = per.sparkSession.createDataFrame([(float("inf"), 0, 0)], "threshold double, p bigint, q bigint")
     pts = per.unionByName(inf)
-    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
     totals = per.agg(F.sum("p").alias("P"), F.sum("q").alias("N")).first()
     big_p, big_n = int(totals["P"] or 0), int(totals["N"] or 0)
-    cum = pts.select("threshold", F.sum("p").over(w).alias("tp"), F.sum("q").over(w).alias("fp"))
-    curve = cum.select("threshold",
-                       (F.col("fp") / F.lit(big_n) if big_n else F.lit(0.0)).alias("fpr"),
-                       (F.col("tp") / F.lit(big_p) if big_p else F.lit(0.0)).alias("tpr"))
-    order = Window.orderBy("fpr", "tpr")
-    seg = curve.select("fpr", "tpr", F.lag("fpr").over(order).alias("f0"),
-                       F.lag("tpr").over(order).alias("t0"))
-    auc = seg.agg(F.coalesce(F.sum((F.col("fpr") - F.col("f0")) * (F.col("tpr") + F.col("t0")) / 2),
-                             F.lit(0.0)).alias("auc")).first()["auc"]
-    return curve.withColumn("auc", F.lit(float(auc)))
+    cum = running_sums(pts, F.col("threshold").desc(), ["p", "q"])
+    curve = cum.select(
+        "threshold",
+        (F.col("run_q") / F.lit(big_n) if big_n else F.lit(0.0)).alias("fpr"),
+        (F.col("run_p") / F.lit(big_p) if big_p else F.lit(0.0)).alias("tpr"),
+        (F.col("q") * (2 * F.col("run_p") - F.col("p")) / F.lit(2.0 * big_n * big_p)
+         if big_n and big_p else F.lit(0.0)).alias("_area"))
+    curve = curve.checkpoint(eager=True)
+    auc = curve.agg(F.coalesce(F.sum("_area"), F.lit(0.0))).first()[0]
+    return curve.select("threshold", "fpr", "tpr", F.lit(float(auc)).alias("auc"))
 
 
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction"

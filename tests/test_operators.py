@@ -89,3 +89,28 @@ def test_stratified_split_matches_direct_ranking(spark):
         for i, r in enumerate(members):
             want[(r["subject_id"], r["day"])] = i < k
     assert {(r["subject_id"], r["day"]): r["is_test"] for r in out} == want
+
+
+def test_roc_table_matches_direct_curve(spark):
+    from ringlake.operators.models import roc_table
+
+    scores = [0.9, 0.9, 0.8, 0.7, 0.7, 0.6, 0.4, 0.4, 0.2, 0.1, 0.1, 0.05]  # ties form one point
+    labels = [2, 0, 2, 2, 1, 0, 2, 0, 1, 0, 2, 0]
+    pred = spark.createDataFrame(list(zip(labels, scores)), "label int, p_bin2 double")
+    got = sorted((r["threshold"], r["fpr"], r["tpr"], r["auc"])
+                 for r in roc_table(pred, "p_bin2").collect())
+
+    n_pos = sum(1 for label in labels if label == 2)
+    n_neg = len(labels) - n_pos
+    points = []
+    for t in sorted(set(scores)) + [float("inf")]:
+        tp = sum(1 for s, label in zip(scores, labels) if s >= t and label == 2)
+        fp = sum(1 for s, label in zip(scores, labels) if s >= t and label != 2)
+        points.append((t, fp / n_neg, tp / n_pos))
+    ordered = sorted(points, key=lambda x: (x[1], x[2]))
+    auc = sum((b[1] - a[1]) * (b[2] + a[2]) / 2 for a, b in zip(ordered, ordered[1:]))
+    want = sorted((t, f, p, auc) for t, f, p in points)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[0] == w[0]
+        assert abs(g[1] - w[1]) < 1e-12 and abs(g[2] - w[2]) < 1e-12 and abs(g[3] - w[3]) < 1e-12
