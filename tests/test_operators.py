@@ -114,3 +114,28 @@ def test_roc_table_matches_direct_curve(spark):
     for g, w in zip(got, want):
         assert g[0] == w[0]
         assert abs(g[1] - w[1]) < 1e-12 and abs(g[2] - w[2]) < 1e-12 and abs(g[3] - w[3]) < 1e-12
+
+
+def test_delete_rules_on_built_rows(spark):
+    from ringlake.operators.deletes import blockers, cascade, set_null
+
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    parent = spark.createDataFrame([(1, d1, "a"), (1, d2, "b"), (2, d1, "c")],
+                                   "subject_id long, day date, id string")
+    keys = spark.createDataFrame([(1, d1), (1, d1), (2, d3)],  # repeated key, key naming nothing
+                                 "subject_id long, day date")
+    sessions = spark.createDataFrame([("s1", "a"), ("s2", "b"), ("s3", None), ("s4", "a")],
+                                     "id string, daily_sleep_id string")
+    kept_parent, kept = cascade(parent, keys, {"sessions": (sessions, "daily_sleep_id")})
+    assert sorted(r["id"] for r in kept_parent.collect()) == ["b", "c"]
+    assert sorted(r["id"] for r in kept["sessions"].collect()) == ["s2", "s3"]
+
+    samples = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, daily_sleep_id string")
+    gone = spark.createDataFrame([("a",)], "id string")
+    cleared = {r["n"]: r["daily_sleep_id"] for r in set_null(samples, gone, "daily_sleep_id").collect()}
+    assert cleared == {1: None, 2: "b", 3: None}
+
+    child_ids = spark.createDataFrame([("a",), ("a",)], "fk string")
+    found = {(r["subject_id"], r["day"], r["parent_id"], r["has_children"])
+             for r in blockers(parent, keys, child_ids).collect()}
+    assert found == {(1, d1, "a", True)}
