@@ -173,7 +173,12 @@ def load_heartrate(spark: SparkSession, folder: str, start_id: int = 0,
     root = warehouse_dir(spark)
     start = start_id
     samples = loads.heartrate_with_ids(land, start).select(*HEARTRATE_COLUMNS)
-    out = write_and_read(samples, root, "heartrate", partition_by=["local_day"])
+    # Ids follow subject order, so every task would hold nearly every day and write
+    # one small file per day.  Ranging on (day, subject, ts) first gives each task a
+    # run of days (files ~ days + tasks) while a hot day still splits across tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_day = samples.repartitionByRange(n, "local_day", "subject_id", "ts")
+    out = write_and_read(by_day, root, "heartrate", partition_by=["local_day"])
     write_version(heartrate_rejects(land), root, "quarantine/heartrate")
     record_max_id(out, root, "heartrate", "sample_id")
     return out
