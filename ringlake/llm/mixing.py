@@ -12,17 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringlake.llm.common import WORD, packed, text_key, text_or_empty
+from ringlake.llm.common import WORD, packed, text_or_empty
 from ringlake.session import checkpoint_dir
 
 _STRETCH_BITS = 12  # a source's documents are summed in 4096 stretches of their shuffled order
 
+_FILLERS = 3  # documents chosen by size to end near a source's target
+
 
 def source_key(source_col: str) -> Column:
     """A non-null text per source, in code point order with the null source last."""
     return F.coalesce(F.concat(F.lit("a"), F.col(source_col).cast("string")), F.lit("b"))
 
 
+def word_count(text_col: str = "text") -> Column:
+    """Words of a text; none if it is null."""
+    return F.regexp_count(text_or_empty(text_col), F.lit(WORD))
+
+
 def _targets(sources: DataFrame, amount: float, most: float) -> DataFrame:
     """``target`` of each source: a share of ``amount`` times all words by weight, at
     most ``most`` times its own words; what a full source leaves goes to the others."""
@@ -54,45 +61,72 @@ def _due(demand: Column, schedule: Column) -> Column:
     return F.aggregate(schedule, begin, phase)["time"] / F.size(schedule)
 
 
-def mix(docs: DataFrame, schedules: DataFrame, amount: float = 1.5, most: int = 2, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` with ``size`` (words), ``source_size``, ``target`` and
-    ``times``: the training times, 0 to 1, at which the mix takes the document.
-
-    ``schedules`` has ``key`` (see ``source_key``) and ``schedule``, an array of
-    weights per phase, with a positive sum; sources without one are not taken.
-    The mix takes ``amount`` times all words; a source's target is at most
-    ``most`` times its words.  Whole documents are taken, up to ``most`` times
-    each, so a source misses its target by half a document at most.  A null
-    text has no words; documents without words are taken once.  Repeated rows
-    count each.  Columns of the result's names are replaced.
+def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amount: float = 1.5, most: int = 2,
+        source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``times``:
+    the training times, 0 to 1, at which the mix takes the document.
+
+    ``size`` is a document's number of words, ``order`` a hash that fixes the
+    shuffled order.  ``schedules`` has ``key`` (see ``source_key``) and
+    ``schedule``, an array of weights per phase with a positive sum; sources
+    without one are not taken.  The mix takes ``amount`` times all words; a
+    source's target is at most ``most`` times its words.  Whole documents are
+    taken, up to ``most`` times each, as long as they fit into the target; a few
+    that best fill the rest are taken last.  Documents without words
+    are taken once.  Repeated rows count each.  Columns of the result's names
+    are replaced.
     """
     checkpoint_dir(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "times")]
-    rows = packed(docs.select(*kept), key=source_key(source_col),
-                  words=F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long"),
-                  shuffled=F.xxhash64(F.col(id_col), text_key(text_col), F.lit("mixing order")))
-    rows = rows.withColumn("stretch", F.shiftright("shuffled", 64 - _STRETCH_BITS))
-    stretches = rows.groupBy("key", "stretch").agg(F.sum("words").alias("words")).checkpoint()
+    wanted = {"key": source_key(source_col), "words": size.cast("long"), "shuffled": order}
+    stretch = F.shiftright("shuffled", 64 - _STRETCH_BITS)
+    light = docs.select(*[c.alias(n) for n, c in wanted.items()]).withColumn("stretch", stretch).checkpoint()
+    stretches = light.groupBy("key", "stretch").agg(F.sum("words").alias("words"))
+    sources = (stretches.groupBy("key").agg(F.sum("words").alias("words")).join(schedules.select(
+        "key", "schedule", (F.aggregate("schedule", F.lit(0.0), lambda s, w: s + w) / F.size("schedule")).alias("weight")), "key"))
+    plan = _targets(sources, amount, most).select("key", "schedule", "target", F.col("words").alias("source_size"))
     before = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    weight = F.aggregate("schedule", F.lit(0.0), lambda s, w: s + w) / F.size("schedule")
-    sources = (stretches.groupBy("key").agg(F.sum("words").alias("words"))
-               .join(schedules.select("key", "schedule", weight.alias("weight")), "key"))
-    plan = _targets(sources, amount, most).withColumnRenamed("words", "source_size").drop("cap", "weight")
-    begins = stretches.select("key", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("begin"))
+    begins = (stretches.select("key", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("begin"))
+              .join(plan, "key").checkpoint())
     running = Window.partitionBy("key", "stretch").orderBy("shuffled").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (rows.join(begins.join(plan, "key"), ["key", "stretch"], "left")
-              .withColumn("reached", F.col("begin") + F.sum("words").over(running) - F.col("words")))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """``reached``: words of the source up to and with this document."""
+        return (rows.join(begins, ["key", "stretch"])
+                .withColumn("reached", F.col("begin") + F.sum("words").over(running)))
+
+    def ends(epoch: int) -> Column:
+        return F.col("reached") + epoch * F.col("source_size")
+
+    whole = placed(light).where("words > 0").select("key", "words", "shuffled", "reached", "source_size", "target").checkpoint()
+    filled = whole.groupBy("key").agg(F.coalesce(F.max(F.greatest(*[
+        F.when(ends(e) <= F.col("target"), ends(e)).otherwise(0) for e in range(most)])), F.lit(0)).alias("filled"))
+    full_epochs = F.floor(F.col("filled") / F.col("source_size"))
+    may_repeat = ((F.col("reached") + full_epochs * F.col("source_size") > F.col("filled")) | (full_epochs + 1 < most))
+    gaps = whole.join(filled, "key").where(may_repeat).select(
+        "key", "words", "shuffled", (F.col("target") - F.col("filled")).alias("rest")).checkpoint()
+    fillers = gaps.groupBy("key").agg(F.first("rest").alias("rest")).select("key", "rest", F.array().cast("array<long>").alias("last"))
+    for _ in range(_FILLERS):
+        left = gaps.drop("rest").join(fillers, "key")
+        misses = F.abs(F.col("words") - F.col("rest"))
+        best = (left.where(~F.array_contains("last", F.col("shuffled")) & (misses < F.col("rest"))).groupBy("key")
+                .agg(F.min(F.struct(misses.alias("miss"), "shuffled", "words")).alias("best")))
+        fillers = fillers.join(best, "key", "left").select(
+            "key", (F.col("rest") - F.coalesce("best.words", F.lit(0))).alias("rest"),
+            F.array_compact(F.array_append("last", F.col("best.shuffled"))).alias("last")).checkpoint()
+    begins = begins.join(filled.join(fillers.drop("rest"), "key", "left"), "key", "left")
 
     def taken(epoch: int) -> Column:
-        demand = F.col("reached") + epoch * F.col("source_size")
-        due = _due(F.when(F.col("target") > 0, demand / F.col("target")).otherwise(F.lit(0.0)), F.col("schedule"))
-        middle = demand + F.col("words") / 2
-        wanted = (F.col("words") > 0) & (middle < F.col("target"))
-        return F.when(wanted | (F.col("words") == 0) if epoch == 0 else wanted, due)
-
-    return placed.select("row.*", F.col("words").alias("size"), "source_size", "target",
-                         F.array_compact(F.array(*[taken(e) for e in range(most)])).alias("times"))
+        fits = (F.col("words") > 0) & (ends(epoch) <= F.col("target"))
+        if epoch == 0:
+            fits = fits | (F.col("words") == 0)
+        begin = F.when(F.col("target") > 0, (ends(epoch) - F.col("words")) / F.col("target")).otherwise(0.0)
+        return F.when(fits, _due(F.least(begin, F.lit(1.0)), F.col("schedule")))
+
+    fills = F.when(F.array_contains("last", F.col("shuffled")), _due(F.col("filled") / F.col("target"), F.col("schedule")))
+    rows = placed(packed(docs.select(*kept), **wanted).withColumn("stretch", stretch))
+    return rows.select("row.*", F.col("words").alias("size"), "source_size", "target",
+                       F.array_compact(F.array(*[taken(e) for e in range(most)], fills)).alias("times"))
 
 
 def in_training_order(mixed: DataFrame, partitions: int | None = None) -> DataFrame:
