@@ -106,10 +106,11 @@ def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amou
     gaps = whole.join(filled, "key").where(may_repeat).select(
         "key", "words", "shuffled", (F.col("target") - F.col("filled")).alias("rest")).checkpoint()
     fillers = gaps.groupBy("key").agg(F.first("rest").alias("rest")).select("key", "rest", F.array().cast("array<long>").alias("last"))
-    for _ in range(_FILLERS):
+    for i in range(_FILLERS):
         left = gaps.drop("rest").join(fillers, "key")
         misses = F.abs(F.col("words") - F.col("rest"))
-        best = (left.where(~F.array_contains("last", F.col("shuffled")) & (misses < F.col("rest"))).groupBy("key")
+        fits = F.col("words") <= F.col("rest") if i < _FILLERS - 1 else misses < F.col("rest")
+        best = (left.where(~F.array_contains("last", F.col("shuffled")) & fits).groupBy("key")
                 .agg(F.min(F.struct(misses.alias("miss"), "shuffled", "words")).alias("best")))
         fillers = fillers.join(best, "key", "left").select(
             "key", (F.col("rest") - F.coalesce("best.words", F.lit(0))).alias("rest"),
