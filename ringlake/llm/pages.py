@@ -21,11 +21,11 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.llm.common import text_or_empty
+from ringlake.llm.files import locate, make_folder
 from ringlake.session import checkpoint_dir
 
 BLOCK_LINES = 3000
@@ -50,12 +50,6 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    if ":" not in path.split("/")[0]:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
-
-
 def record(page_id: int | None, url: str | None, payload: bytes, payload_digest: str, refers_to: int | None) -> bytes:
     """One WARC/1.1 record as a gzip member; a revisit leaves the payload out."""
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
@@ -103,8 +97,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     spark = pages.sparkSession
     checkpoint_dir(spark)
-    system, path = _open(folder)
-    system.create_dir(path)
+    make_folder(folder)
     html = text_or_empty(html_col)
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), html.alias("html"))
     same = [F.sha1("html").alias("sha1"), F.octet_length("html").alias("bytes")]
@@ -117,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         name, stream, offset = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             if stream is None and len(batch):
-                system, path = _open(name)
+                system, path = locate(name)
                 stream = system.open_output_stream(path, compression=None)
             captures = []
             for page_id, url, text, sha1, other in batch.itertuples(index=False):
@@ -145,7 +138,7 @@ def read_records(captures: DataFrame) -> DataFrame:
             rows = []
             for file, offset, length in batch.itertuples(index=False):
                 if file != name:
-                    system, path = _open(file)
+                    system, path = locate(file)
                     name, stream = file, system.open_input_file(path)
                 found = parse(gzip.decompress(stream.read_at(length, offset)))
                 rows.append([found[c] for c in columns])
@@ -169,7 +162,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
         def block() -> pd.DataFrame:
             nonlocal offset, stream
             if stream is None:
-                system, path = _open(name)
+                system, path = locate(name)
                 stream = system.open_output_stream(path, compression=None)
             packed = gzip.compress("\n".join(json.dumps(line) for line in lines).encode(), 6)
             stream.write(packed)
@@ -193,7 +186,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
 
 
 def _range(name: str, offset: int, length: int) -> bytes:
-    system, path = _open(name)
+    system, path = locate(name)
     with system.open_input_file(path) as stream:
         return stream.read_at(length, offset)
 
