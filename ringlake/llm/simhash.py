@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.llm.common import packed, text_key
 from ringlake.llm.graph import components
 from ringlake.session import checkpoint_dir
 
@@ -147,6 +148,16 @@ def link_classes(fingerprints: DataFrame) -> DataFrame:
     return merged.select(F.col("node").alias("fingerprint"), F.col("component").alias("root"))
 
 
+def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
+    """``id``, ``key`` (a hash of the text), ``fingerprint`` and ``root``, the
+    same fingerprint for all documents that links connect, per row of ``docs``."""
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("key"), F.col(text_col).alias("text"))
+    marked = with_fingerprint(texts, shingle=shingle).drop("text").checkpoint()
+    classes = link_classes(marked.select("fingerprint").distinct().checkpoint())
+    return marked.join(classes, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
     """One row per document: id, ``fingerprint`` (long) and ``component_id``.
 
@@ -155,12 +166,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint and count as linked; documents without words all have
     fingerprint 0.  A null id never becomes a component's id unless all are null.
     """
-    checkpoint_dir(docs.sparkSession)
-    marked = with_fingerprint(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
-                              shingle=shingle).select("doc_id", "fingerprint").checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    classes = link_classes(distinct.select("fingerprint"))
-    rooted = distinct.join(classes, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("doc_id").alias(id_col), "fingerprint", "component_id")
+    found = groups(docs, id_col, text_col, shingle).checkpoint()
+    smallest = found.groupBy("root").agg(F.min("id").alias("component_id"))
+    return found.join(smallest, "root").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that of the smallest id."""
+    found = groups(docs, id_col, text_col, shingle)
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key")).alias("k")).select(
+        F.col("k.id").alias("k_id"), F.col("k.key").alias("k_key")).distinct()
+    rows = packed(docs, id=F.col(id_col), key=text_key(text_col)).join(
+        kept.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("k_id")) & (F.col("key") == F.col("k_key")))
+    return rows.dropDuplicates(["k_id", "k_key"]).select("row.*")
