@@ -23,6 +23,7 @@ from ringlake.llm.common import text_or_empty
 from ringlake.llm.words import word_hashes
 
 DIMENSIONS, BITS = 4, 8
+_TOGETHER = 256  # full sequences a task hands on at a time
 
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,9 +76,9 @@ _PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id",
-         text_col: str = "text", partitions: int | None = None) -> DataFrame:
+         text_col: str = "text", partitions: int | None = None, with_ids: bool = True) -> DataFrame:
     """One row per piece of a document: which of its ids (``start``, ``length``, ``ids``) lie
-    where (``sequence_id``, ``offset``).
+    where (``sequence_id``, ``offset``).  Without ``with_ids`` that column is null.
 
     Documents follow each other along the curve, each closed by ``end_id``, and are cut where a
     sequence of ``length`` ids is full.  What is left at a partition's end forms shorter sequences,
@@ -101,12 +102,13 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_co
         open_pieces: list[tuple] = []  # of the sequence that is not full yet
 
         def table(pieces: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame([(d, s, len(ids) // 4, zlib.crc32(ids), total, q, o, np.frombuffer(ids, "<i4"))
+            return pd.DataFrame([(d, s, len(ids) // 4, zlib.crc32(ids), total, q, o, np.frombuffer(ids, "<i4") if with_ids else None)
                                  for d, s, ids, total, q, o in pieces],
                                 columns=[c.split()[0] for c in _PIECE.split(", ")]).astype({"doc_id": "Int64"})
 
         for batch in batches:
             full: list[tuple] = []
+            first = sequence
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids, at = coder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end, 0
                 while 4 * at < len(ids):
@@ -117,6 +119,9 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_co
                     if offset == length:
                         full += open_pieces
                         open_pieces, sequence, offset = [], sequence + 1, 0
+                if sequence - first >= _TOGETHER:
+                    yield table(full)
+                    full, first = [], sequence
             yield table(full)
         rest: list[tuple] = []
         room = 1 << offset.bit_length() - 1 if offset else 0
