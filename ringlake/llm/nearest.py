@@ -3,10 +3,10 @@
 Vectors get one more component, so that the largest inner product becomes the
 smallest distance, and are projected to a few dimensions by a Gaussian matrix.
 There a squared distance is the true one times a chi-square variable.  A
-kd-tree cuts the projected space into cells.  A query verifies vectors in
-order of projected distance and stops when a chi-square test says that a
-better one than the k-th found is unlikely to follow; cells beyond that
-distance are never visited.
+kd-tree cuts the projected space into cells.  A query first verifies its own
+cell.  From the k-th best there, a chi-square test says how far in the projected
+space a better vector can still be.  The search goes on to the cells within
+that distance, verifies the vectors within it, and stops there.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from ringlake.session import checkpoint_dir
 
 DIMENSIONS = 8
-SURE = 0.98  # chance that a vector as near as the k-th found is met before the search stops
+SURE = 0.98  # chance that a vector better than the k-th found lies within the distance searched
 SAMPLE = 20_000  # projected vectors that the cells are fitted on
-CELL_ROWS, MOST_CELLS = 2_000, 4_096
-BLOCK_ROWS, BLOCK_QUERIES = 8_000, 5_000  # larger cells and query groups are split
-_STEP = 128  # vectors verified between two tests
+CELL_ROWS, MOST_CELLS = 8_000, 4_096
+BLOCK_ROWS, BLOCK_QUERIES = 16_000, 5_000  # larger cells and query groups are split
+_TILE = 256  # queries compared at a time
 
 
 def chi_square_bound(chance: float, dimensions: int = DIMENSIONS) -> float:
@@ -93,21 +93,26 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64) if len(column) else np.zeros((0, 1))
 
 
-def _verify(cells: Cells, vectors: np.ndarray, points: np.ndarray, query: np.ndarray, k: int,
-            bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` of a block for a query, by verifying in projected order until the test holds."""
-    apart = ((points - cells.project(query[None], stored=False)) ** 2).sum(axis=1)
-    order = np.argsort(apart)
-    scores = np.zeros(0)
-    lifted = query @ query + cells.radius ** 2
-    for at in range(0, len(order), _STEP):
-        if len(scores) >= k:
-            worst = np.partition(scores, len(scores) - k)[len(scores) - k]
-            if apart[order[at]] > bound * max(lifted - 2 * worst, 0):
-                break
-        scores = np.append(scores, vectors[order[at:at + _STEP]] @ query)
-    best = np.argsort(-scores, kind="stable")[:k]
-    return order[best], scores[best]
+def _verify(cells: Cells, vectors: np.ndarray, queries: np.ndarray, reach: np.ndarray, floor: np.ndarray,
+            k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query numbers, rows and inner products: the best ``k`` of a block for each query, if at least ``floor``.
+
+    Only vectors within ``reach`` of a query in the projected space (squared) are verified for it."""
+    points = cells.project(vectors)
+    far = (points ** 2).sum(axis=1)[:, None]
+    for at in range(0, len(queries), _TILE):
+        asked = queries[at:at + _TILE]
+        shadow = cells.project(asked, stored=False)
+        near = far - 2 * points @ shadow.T + (shadow ** 2).sum(axis=1) <= reach[at:at + _TILE]
+        rows = np.flatnonzero(near.any(axis=1))
+        if not len(rows):
+            continue
+        scores = np.where(near[rows], vectors[rows] @ asked.T, -np.inf)
+        least = floor[at:at + _TILE]
+        if len(rows) > k:
+            least = np.maximum(least, np.partition(scores, len(rows) - k, axis=0)[len(rows) - k])
+        row, query = np.nonzero((scores >= least) & (scores > -np.inf))
+        yield query + at, rows[row], scores[row, query]
 
 
 def usable(vector: Column) -> Column:
@@ -161,49 +166,51 @@ def search(vectors: DataFrame, every: int = 20, k: int = 20, id_col: str = "vec_
                            .alias("block"), "ids", "v")
     queries = rows.where(F.col("id") % every == 0).select("id", "v")
 
-    def look(block: pd.DataFrame, asked: pd.DataFrame) -> Iterator[tuple]:
-        if len(block) and len(asked):
-            held, found = _matrix(block["v"]), shared.value
-            points = found.project(held)
-            for query_id, query in zip(asked["id"], _matrix(asked["v"])):
-                yield query_id, query, *_verify(found, held, points, query, k + 1, bound)
-
     def reach(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        """How far, squared and projected, a query must look, by what one block of its own cell holds."""
-        found = []
-        for query_id, query, _, scores in look(block, asked):
-            far = query @ query + shared.value.radius ** 2 - 2 * scores[-1] if len(scores) > k else np.inf
-            found.append((query_id, query, max(far, 0) * bound))
-        return pd.DataFrame(found, columns=["id", "v", "reach"])
+        """The k-th best of one block of a query's own cell, and how far, squared and projected, a better one can be."""
+        queries, found = _matrix(asked["v"]), shared.value
+        floor = np.full(len(asked), -np.inf)
+        if len(block) > k and len(asked):
+            every_row = np.full(len(asked), np.inf)
+            for query, _, scores in _verify(found, _matrix(block["v"]), queries, every_row, floor, k + 1):
+                least = np.full(len(asked), np.inf)
+                np.minimum.at(least, query, scores)
+                floor = np.where(np.isfinite(least), least, floor)
+        apart = (queries ** 2).sum(axis=1) + found.radius ** 2 - 2 * floor
+        return asked[["id", "v", "cell", "part"]].assign(
+            reach=np.maximum(apart, 0) * bound, floor=floor - 1e-9 * np.abs(floor))  # sums may round otherwise next time
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = shared.value
         for batch in batches:
-            ids, vs, places, numbers = [], [], [], []
-            for query_id, v, far in batch.itertuples(index=False):
-                near = np.flatnonzero(found.distances(found.project(np.asarray(v)[None], stored=False)[0]) <= far)
-                for cell in near:
-                    for part in range(blocks[cell]):
-                        ids.append(query_id)
-                        vs.append(v)
-                        places.append(cell)
-                        numbers.append(part)
-            yield pd.DataFrame({"id": ids, "v": vs, "cell": places, "part": numbers})
+            asked, places, numbers, far = [], [], [], []
+            for i, (v, cell, part, reach) in enumerate(zip(batch["v"], batch["cell"], batch["part"], batch["reach"])):
+                near = np.flatnonzero(found.distances(found.project(np.asarray(v)[None], stored=False)[0]) <= reach)
+                for place in {(cell, part), *[(c, p) for c in near.tolist() for p in range(blocks[c])]}:
+                    asked.append(i)
+                    places.append(place[0])
+                    numbers.append(place[1])
+                    far.append(np.inf if place == (cell, part) else reach)  # its own block is verified whole
+            yield batch.iloc[asked].assign(cell=places, part=numbers, reach=far)
 
     def answer(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = [(query_id, ids, score) for query_id, _, at, scores in look(block, asked)
-                 for ids, score in zip(block["ids"].iloc[at], scores)]
-        return pd.DataFrame(found, columns=["query_id", "ids", "score"])
+        parts = [pd.DataFrame({"query_id": asked["id"].to_numpy()[query], "ids": block["ids"].to_numpy()[row], "score": scores})
+                 for query, row, scores in _verify(
+                     shared.value, _matrix(block["v"]), _matrix(asked["v"]), asked["reach"].to_numpy(),
+                     asked["floor"].to_numpy(), k + 1)] if len(block) and len(asked) else []
+        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "ids": [], "score": []})
 
     group = F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(count / every / BLOCK_QUERIES)))).cast("int")
     groups = F.sequence(F.lit(0), F.lit(max(1, math.ceil(count / every / BLOCK_QUERIES)) - 1))
     spread = stored.select("block", F.explode(groups).alias("group"), "ids", "v")
-    home = queries.select("id", "v", cell_of("v").alias("cell")).select("id", "v", F.struct("cell", F.pmod(
-        F.xxhash64("id"), parts[F.col("cell")]).cast("int").alias("part")).alias("block"), group.alias("group"))
+    home = (queries.select("id", "v", cell_of("v").alias("cell"))
+            .withColumn("part", F.pmod(F.xxhash64("id"), parts[F.col("cell")]).cast("int"))
+            .select("*", F.struct("cell", "part").alias("block"), group.alias("group")))
     key = ["block", "group"]
-    reaches = spread.groupBy(*key).cogroup(home.groupBy(*key)).applyInPandas(reach, "id long, v array<double>, reach double")
-    visits = reaches.mapInPandas(visit, "id long, v array<double>, cell int, part int").select(
-        "id", "v", F.struct("cell", "part").alias("block"), group.alias("group"))
+    reaches = spread.groupBy(*key).cogroup(home.groupBy(*key)).applyInPandas(
+        reach, "id long, v array<double>, cell int, part int, reach double, floor double")
+    visits = reaches.mapInPandas(visit, reaches.schema).select(
+        "id", "v", "reach", "floor", F.struct("cell", "part").alias("block"), group.alias("group"))
     answers = spread.groupBy(*key).cogroup(visits.groupBy(*key)).applyInPandas(
         answer, "query_id long, ids array<long>, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
