@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.llm import language, line_chunks, mixing, packing, simhash
+from ringlake.llm.common import packed
 from ringlake.llm.jobs import cycled_schedules, vocabulary
 from ringlake.session import warehouse_dir
 from ringlake.sources.landing import read_landed
@@ -20,14 +21,14 @@ from ringlake.sources.landing import read_landed
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    found = language.identify(packed(docs, text=F.col("text")), language.fit(docs))
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages out of all documents but the first that holds them."""
-    found = line_chunks.remove_repeated(docs)
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = line_chunks.remove_repeated(docs, count_col=None)
+    return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +38,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks for."""
-    mixed = mixing.mix(docs, cycled_schedules(docs), mixing.word_count(), F.xxhash64("doc_id", "text"))
-    return mixing.in_training_order(mixed).select(*docs.columns)
+    rows = packed(docs, source=F.col("source"), words=mixing.word_count(), order=F.xxhash64("doc_id", "text"))
+    mixed = mixing.mix(rows, cycled_schedules(docs), F.col("words"), F.col("order"))
+    return mixing.in_training_order(mixed).select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -63,8 +63,9 @@ def _without(text: Column, cuts: str) -> Column:
         lambda state: F.array_join(state["parts"], "\n"))
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without repeated passages, and ``removed_lines``, the number of lines taken out.
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    count_col: str | None = "removed_lines") -> DataFrame:
+    """``docs`` without repeated passages, and the number of lines taken out in ``count_col``, if named.
 
     Of equal chunks that of the smallest id stays, and there the first.  Every
     row stays, with whatever text is left.  Rows that repeat both id and text
@@ -92,8 +93,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("least = most").select("hash", "at"))
     doomed = repeated.join(owners, "hash").where(F.struct("id", "key", "first") != F.col("at"))
     lost = by_document(doomed, "first", "lines")
-    kept = [c for c in docs.columns if c != "removed_lines"]
+    kept = [c for c in docs.columns if c != count_col]
     rows = packed(docs.select(*kept), **place).join(lost.hint("shuffle_hash"), same_document, "left")
     text = F.when(F.col("cuts").isNull(), F.col(f"row.{text_col}")).otherwise(_without(F.col(f"row.{text_col}"), "cuts"))
+    removed = F.coalesce(F.aggregate("cuts", F.lit(0), lambda n, c: n + c["lines"]), F.lit(0))
     return rows.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in kept],
-                       F.coalesce(F.aggregate("cuts", F.lit(0), lambda n, c: n + c["lines"]), F.lit(0)).alias("removed_lines"))
+                       *[removed.alias(count_col)] if count_col else [])

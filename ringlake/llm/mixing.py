@@ -131,7 +131,8 @@ def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amou
 
 
 def in_training_order(mixed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row for each time a document is taken, range-sorted by that time (column ``time``)."""
+    """One row for each time that the mix takes a document, range-sorted by that time."""
     n = partitions or int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = mixed.withColumn("time", F.explode("times")).drop("times")
-    return rows.repartitionByRange(n, "time").sortWithinPartitions("time")
+    own = F.struct(*[F.col(f"`{c}`") for c in mixed.columns if c != "times"]).alias("row")
+    rows = mixed.select(own, F.explode("times").alias("time"))
+    return rows.repartitionByRange(n, "time").sortWithinPartitions("time").select("row.*")

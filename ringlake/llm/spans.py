@@ -109,9 +109,10 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     once more at the end of the range before it, marked ``guest``; that of the first range at the
     end of the last.  So each row and its successor stand together in one partition.
     """
-    rows = docs.withColumn("order", F.xxhash64("text")).withColumn("at", F.col("doc_id").cast("double"))
+    rows = docs.withColumn("order", F.xxhash64("text")).withColumn(
+        "at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan"))))  # not a number: the last range
     cuts = docs.where("doc_id is not null").approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="at", outputCol="range", handleInvalid="keep")
     dealt = ranges.transform(rows)
     firsts = dealt.groupBy("range").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "order")).alias("f"))
@@ -124,7 +125,7 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     columns = ["doc_id", "text", "order"]
     every = dealt.select(*columns, "range", F.lit(False).alias("guest")).union(
         guest_rows.select(*columns, "host", F.lit(True)))
-    return every.repartition(parts, "range").sortWithinPartitions(
+    return every.repartitionByRange(parts, "range").sortWithinPartitions(
         "range", "guest", F.col("doc_id").asc_nulls_last(), "order")
 
 
