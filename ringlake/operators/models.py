@@ -84,14 +84,15 @@ def prediction_intervals(frame: DataFrame, fit: dict, k: int, level: float = 0.9
     (subject_id, day, label, features array)."""
     spark = frame.sparkSession
     dof = fit["n"] - (k + 1)
-    t = student_t(spark, dof).inverseCumulativeProbability(0.5 + level / 2.0)
-    s = math.sqrt(fit["rss"] / dof)
+    # with as many terms as rows the fit is exact and tells nothing about new rows: no interval
+    reach = (student_t(spark, dof).inverseCumulativeProbability(0.5 + level / 2.0) * math.sqrt(fit["rss"] / dof)
+             if dof > 0 else None)
     coef, inv = fit["coef"], fit["inv"]
     x = [F.col("features")[i] for i in range(k)] + [F.lit(1.0)]
     fitted = sum((x[i] * float(coef[i]) for i in range(k + 1)), F.lit(0.0))
     lev = sum((x[i] * x[j] * float(inv[i, j] * (1 if i == j else 2))
                for i in range(k + 1) for j in range(i, k + 1)), F.lit(0.0))
-    half = F.lit(t * s) * F.sqrt(F.lit(1.0) + F.col("leverage"))
+    half = F.lit(reach).cast("double") * F.sqrt(F.lit(1.0) + F.col("leverage"))
     return (frame.select("subject_id", "day", "label", fitted.alias("fitted"), lev.alias("leverage"))
             .withColumn("lower", F.col("fitted") - half)
             .withColumn("upper", F.col("fitted") + half))
@@ -144,12 +145,16 @@ def vif_table(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, float | Non
     for j, name in enumerate(cols):
         others = [i for i in range(len(cols)) if i != j]
         sjj = gram[j, j]
-        rss = _rss_subset(gram, others, j) if sjj > 0 else None
-        if sjj <= 0 or rss is None:
-            out.append((name, None if sjj <= 0 else 1.0, None))
+        if sjj <= 0:
+            out.append((name, None, None))
             continue
-        r2 = 1.0 - rss / sjj
-        vif = None if r2 >= 1.0 - 1e-12 else 1.0 / (1.0 - r2)
+        # constant or collinear predictors add nothing to the others, so the smallest solution will do;
+        # scaled to correlations, so that the rank does not depend on units
+        scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
+        corr = gram / np.outer(scale, scale)
+        beta = np.linalg.lstsq(corr[np.ix_(others, others)], corr[others, j], rcond=1e-10)[0]
+        r2 = min(float(corr[others, j] @ beta), 1.0)
+        vif = None if r2 >= 1.0 - 1e-9 else 1.0 / (1.0 - max(r2, 0.0))
         out.append((name, float(r2), None if vif is None else float(vif)))
     return out
 

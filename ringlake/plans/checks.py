@@ -7,6 +7,8 @@ whose violations go to a report (and reject table) instead of an error.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ def record_max_id(df: DataFrame, root: str, table: str, id_col: str) -> None:
                                                        F.coalesce("max_id", F.lit(0)).cast("bigint")
                                                        .alias("max_id"))
     old = read_latest(spark, root, MAX_IDS)
-    merged = new if old is None else old.filter(F.col("table_name") != table).unionByName(new)
-    write_version(merged.coalesce(1), root, MAX_IDS)
+    merged = new if old is None else old.unionByName(new)
+    # ids are never given twice, so the largest one ever recorded stays; one row per table
+    write_version(merged.groupBy("table_name").agg(F.max("max_id").alias("max_id")), root, MAX_IDS)
 
 
 # ---- contributors and typing ------------------------------------------------------------------
@@ -59,13 +62,13 @@ def contributor_rows(land) -> DataFrame:
 
 def normalize_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Split the three daily scores into parents and contributor children keyed by the
-    parent id, and write the three contributor tables."""
+    parent id, and write the three contributor tables; returns them one row per contributor."""
     from ringlake.plans.context import Landing
-    from ringlake.session import warehouse_dir
-    from ringlake.sources.tables import write_and_read
-    rows = contributor_rows(Landing(spark, folder))
-    return write_and_read(rows, warehouse_dir(spark), "contributors_long",
-                          partition_by=["kind"])
+    from ringlake.plans.load_jobs import SCORE_TABLES, contributor_table
+    land = Landing(spark, folder, materialize=True)
+    for collection, (_, child, _) in SCORE_TABLES.items():
+        write_version(contributor_table(getattr(land, collection), collection), land.root, child)
+    return contributor_rows(land)
 
 
 READINESS_INT_FIELDS = ["score"]
@@ -129,17 +132,18 @@ def null_violations(df: DataFrame, table: str, nullable: tuple[str, ...] = ()) -
             .filter(F.size("null_columns") > 0))
 
 
-def not_null_frame(land) -> DataFrame:
+def loaded_frames(land) -> dict[str, DataFrame]:
+    """The tables that the null and foreign-key checks read, in the form the loads return."""
     from ringlake.plans import load_jobs as lj
-    tables = [("daily_sleep", land.daily_sleep.select(*lj.DAILY_SLEEP_COLUMNS)),
-              ("daily_activity", land.daily_activity.select(*lj.DAILY_ACTIVITY_COLUMNS)),
-              ("daily_readiness", land.daily_readiness.select(*lj.DAILY_READINESS_COLUMNS)),
-              ("sleep_sessions", lj.sessions_frame(land))]
-    out = None
-    for name, df in tables:
-        v = null_violations(df, name, ("daily_sleep_id",))
-        out = v if out is None else out.unionByName(v)
-    return out
+    return {"daily_sleep": land.daily_sleep.select(*lj.DAILY_SLEEP_COLUMNS),
+            "daily_activity": land.daily_activity.select(*lj.DAILY_ACTIVITY_COLUMNS),
+            "daily_readiness": land.daily_readiness.select(*lj.DAILY_READINESS_COLUMNS),
+            "sleep_sessions": lj.sessions_frame(land)}
+
+
+def not_null_frame(tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [null_violations(tables[name], name, ("daily_sleep_id",)) for name in (
+        "daily_sleep", "daily_activity", "daily_readiness", "sleep_sessions")])
 
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +151,7 @@ def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
     with reason ``not_null``."""
     from ringlake.plans.context import Landing
     from ringlake.session import warehouse_dir
-    out = not_null_frame(Landing(spark, folder))
+    out = not_null_frame(loaded_frames(Landing(spark, folder)))
     write_version(out.withColumn("reason", F.lit("not_null")), warehouse_dir(spark),
                   "rejects/not_null")
     return out
@@ -216,12 +220,10 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str, check: str,
             .distinct())
 
 
-def foreign_key_frame(land) -> DataFrame:
-    from ringlake.plans import load_jobs as lj
+def foreign_key_frame(land, tables: dict[str, DataFrame]) -> DataFrame:
     pulls = land.table("pulls")
-    sessions = lj.sessions_frame(land)
     checks = [
-        orphans(sessions, land.daily_sleep, "daily_sleep_id", "id", "sleep_sessions.daily_sleep_id",
+        orphans(tables["sleep_sessions"], tables["daily_sleep"], "daily_sleep_id", "id", "sleep_sessions.daily_sleep_id",
                 F.col("id")),
         orphans(land.table("packets"), pulls, "request_id", "request_id", "packets.request_id",
                 F.concat_ws("|", F.col("request_id").cast("string"), F.col("pos").cast("string"))),
@@ -242,32 +244,37 @@ def foreign_key_frame(land) -> DataFrame:
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows whose foreign key names no parent row."""
     from ringlake.plans.context import Landing
-    return foreign_key_frame(Landing(spark, folder))
+    land = Landing(spark, folder)
+    return foreign_key_frame(land, loaded_frames(land))
 
 
-def cardinality_frame(land) -> DataFrame:
-    parts = []
-    for kind, attr in (("sleep", "daily_sleep"), ("activity", "daily_activity"),
-                       ("readiness", "daily_readiness")):
-        rows = getattr(land, attr)
-        parents = rows.select(F.col("id").alias("parent_id")).distinct()
-        children = rows.filter(F.col("contrib").isNotNull()).groupBy(
-            F.col("id").alias("parent_id")).agg(F.count("*").alias("n_children"))
-        joined = parents.join(children, "parent_id", "full")
-        parts.append(joined.select(
-            F.lit(kind).alias("kind"), "parent_id",
-            F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children"),
-            F.lit(False).alias("orphan")).filter(F.col("n_children") != 1))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def child_counts(kind: str, parent: DataFrame, children: DataFrame, fk: str) -> DataFrame:
+    """Parents without exactly one child row, and child rows (``orphan``) whose parent does not exist."""
+    parents = parent.select(F.col("id").alias("parent_id"), F.lit(True).alias("_parent")).distinct()
+    counted = children.groupBy(F.col(fk).alias("parent_id")).agg(F.count("*").alias("n"))
+    orphan = F.col("_parent").isNull()
+    return (parents.join(counted, "parent_id", "full")
+            .select(F.lit(kind).alias("kind"), "parent_id",
+                    F.when(orphan, F.lit(0)).otherwise(F.coalesce("n", F.lit(0))).cast("bigint").alias("n_children"),
+                    orphan.alias("orphan"))
+            .filter(F.col("n_children") != 1))
+
+
+def cardinality_frame(spark: SparkSession, store: str) -> DataFrame:
+    """``child_counts`` of the three stored score tables and their contributor tables."""
+    return reduce(DataFrame.unionByName, [
+        child_counts(kind, read_latest(spark, store, f"daily_{kind}"), read_latest(spark, store, f"{kind}_contributors"),
+                     f"{kind}_id") for kind in ("sleep", "activity", "readiness")])
 
 
 def cardinality_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily parents without exactly one contributor row."""
+    """Load the daily scores and report parents without exactly one contributor row, and orphans."""
+    from ringlake.plans import load_jobs
     from ringlake.plans.context import Landing
-    return cardinality_frame(Landing(spark, folder))
+    land = Landing(spark, folder, materialize=True)
+    for load in (load_jobs.load_daily_sleep, load_jobs.load_daily_activity, load_jobs.load_daily_readiness):
+        load(spark, folder, land)
+    return cardinality_frame(spark, land.root)
 
 
 # ---- surrogate keys -----------------------------------------------------------------------

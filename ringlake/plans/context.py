@@ -17,18 +17,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.operators import packets as pk
-from ringlake.session import checkpoint_dir
+from ringlake.session import checkpoint_dir, warehouse_dir
 from ringlake.sources.landing import read_landed
 
 
 class Landing:
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False,
+                 root: str | None = None):
         self.spark = spark
+        self._root = root
         self.folder = folder
         self.materialize = materialize
         if materialize:
             checkpoint_dir(spark)
 
+    @property
+    def root(self) -> str:
+        """Folder of the tables that jobs write, by default the session's warehouse."""
+        return self._root or warehouse_dir(self.spark)
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` when materializing, else return it unchanged."""
         return df.checkpoint(eager=True) if self.materialize else df
@@ -44,6 +51,11 @@ class Landing:
     def scanned(self) -> DataFrame:
         return pk.scan_packets(self.table("packets"))
 
+    def store_scan(self) -> None:
+        """Parse the packets once for a run that loads many collections."""
+        checkpoint_dir(self.spark)
+        self.scanned = self.scanned.checkpoint()
+
     @cached_property
     def candidates(self) -> DataFrame:
         return pk.candidates(self.scanned, self.requests)
@@ -108,6 +120,12 @@ class Landing:
         from ringlake.plans import loads
         return self.keep(loads.reconciled_sessions(self))
 
+    @cached_property
+    def unlinked_sessions(self) -> DataFrame:
+        """Reconciled sleep sessions without their sleep day's id, which would need the packets."""
+        from ringlake.plans import loads
+        return loads.reconciled_periods(self)
+
     @cached_property
     def heartrate(self) -> DataFrame:
         from ringlake.plans import loads

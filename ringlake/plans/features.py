@@ -31,22 +31,22 @@ ACTIVITY_FEATURES = ["active_calories", "low_activity_time", "medium_activity_ti
 
 def daily_session_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and day: number of sessions and summed stage durations, naps included."""
-    return ss.daily_totals(Landing(spark, folder).sleep_sessions)
+    return ss.daily_totals(Landing(spark, folder).unlinked_sessions)
 
 
 def main_sleep_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and day: six vital measures of the day's main (longest long) sleep."""
-    return ss.main_sleep(Landing(spark, folder).sleep_sessions)
+    return ss.main_sleep(Landing(spark, folder).unlinked_sessions)
 
 
 def daily_nap_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and day: nap flag, nap count and nap time per sleep stage."""
-    return ss.nap_features(Landing(spark, folder).sleep_sessions)
+    return ss.nap_features(Landing(spark, folder).unlinked_sessions)
 
 
 def nap_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Nap sessions: not long sleeps, starting between 09:00 and 18:00 local time."""
-    sessions = Landing(spark, folder).sleep_sessions
+    sessions = Landing(spark, folder).unlinked_sessions
     return (sessions.filter(ss.is_nap(F.col("type"), F.col("bedtime_start")))
             .select("subject_id", "id", "day", "type",
                     F.substring(local_clock(F.col("bedtime_start")), 1, 2).cast("int")
@@ -56,13 +56,13 @@ def nap_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def awake_time(spark: SparkSession, folder: str) -> DataFrame:
     """Awake time per session derived as time in bed minus total sleep, with a mismatch flag."""
-    out = ss.with_awake_time(Landing(spark, folder).sleep_sessions)
+    out = ss.with_awake_time(Landing(spark, folder).unlinked_sessions)
     return out.select("subject_id", "id", "derived_awake", "awake_time", "mismatch")
 
 
 def total_sleep_time(spark: SparkSession, folder: str) -> DataFrame:
     """Total sleep per session derived as light + REM + deep, with a mismatch flag."""
-    out = ss.with_total_sleep(Landing(spark, folder).sleep_sessions)
+    out = ss.with_total_sleep(Landing(spark, folder).unlinked_sessions)
     return out.select("subject_id", "id", "derived_total", "total_sleep_duration", "mismatch")
 
 
@@ -74,7 +74,7 @@ PRUNED_COLUMNS = ["subject_id", "id", "day", "type", "total_sleep_duration", "de
 
 def prune_features(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciled sessions without the columns the sleep study does not use."""
-    pruned = ss.prune(Landing(spark, folder).sleep_sessions)
+    pruned = ss.prune(Landing(spark, folder).unlinked_sessions)
     return pruned.select(*PRUNED_COLUMNS)
 
 
@@ -111,8 +111,9 @@ def active_subjects_approx(spark: SparkSession, folder: str) -> DataFrame:
                  F.approx_count_distinct("subject_id", 0.01).alias("n_subjects")))
 
 
-def interval_links(land: Landing) -> DataFrame:
-    """Samples with the long sleep session and the workout containing them."""
+def interval_links(land: Landing, samples: DataFrame | None = None) -> DataFrame:
+    """Samples (by default the reconciled ones) with the long sleep session and the workout
+    containing them."""
     sessions = (land.sleep_sessions.filter(F.col("type") == "long_sleep")
                 .select("subject_id", "id", F.col("bedtime_start_ts").alias("bedtime_start"),
                         F.col("bedtime_end_ts").alias("bedtime_end"), "daily_sleep_id"))
@@ -120,17 +121,18 @@ def interval_links(land: Landing) -> DataFrame:
                                           F.col("id").alias("daily_activity_id"))
     workouts = (land.workouts.select("subject_id", "id", "day", "start_datetime", "end_datetime")
                 .join(activity, ["subject_id", "day"], "left"))
-    samples = land.heartrate.select("subject_id", "ts", "source", "bpm")
-    return joins.attribute_samples(samples, sessions, workouts)
+    return joins.attribute_samples(land.heartrate if samples is None else samples, sessions, workouts)
+
+
+LINK_RESULT = ["subject_id", "ts", "source", "bpm", "session_id", "daily_sleep_id", "n_sessions", "workout_id",
+               "daily_activity_id"]
 
 
 def heartrate_interval_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sample with its containing long sleep session and workout (and their days),
-    written as a new version of the linked heart-rate table."""
-    from ringlake.session import warehouse_dir
-    from ringlake.sources.tables import write_and_read
-    return write_and_read(interval_links(Landing(spark, folder)), warehouse_dir(spark),
-                          "heartrate_links")
+    """Every sample with its containing long sleep session and workout (and their days);
+    the heart-rate table is written with these links."""
+    from ringlake.plans.load_jobs import load_heartrate
+    return load_heartrate(spark, folder, linked=True).select(*LINK_RESULT)
 
 
 def parent_summary(links: DataFrame, sleep: DataFrame, activity: DataFrame) -> DataFrame:

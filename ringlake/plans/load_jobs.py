@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.operators.keys import with_ids
 from ringlake.plans import loads
 from ringlake.plans.context import Landing
-from ringlake.session import warehouse_dir
-from ringlake.sources.tables import write_and_read, write_version
+from ringlake.sources.tables import read_latest, write_and_read, write_version
 
 DAILY_SLEEP_COLUMNS = ["subject_id", "day", "id", "score", "timestamp", "pending",
                        *loads.SLEEP_CONTRIBUTORS]
@@ -41,6 +41,10 @@ SESSION_COLUMNS = ["subject_id", "id", "day", "type", "bedtime_start", "bedtime_
                    "rem_sleep_duration", "light_sleep_duration", "awake_time",
                    "lowest_heart_rate", "pending"]
 HEARTRATE_COLUMNS = ["sample_id", "subject_id", "ts", "local_day", "source", "bpm", "pending"]
+# Filled when samples are attributed to sessions and workouts; null before.
+LINK_TYPES = {"session_id": "string", "daily_sleep_id": "string", "n_sessions": "int",
+              "workout_id": "string", "daily_activity_id": "string"}
+SAMPLE_KEY = ["subject_id", "ts", "source"]
 
 # Parent table, child table and foreign-key column of the three daily scores.
 SCORE_TABLES = {
@@ -58,18 +62,22 @@ def quarantine(land: Landing, collection: str, root: str) -> None:
     write_version(bad, root, f"quarantine/{collection}")
 
 
+def contributor_table(rows: DataFrame, collection: str) -> DataFrame:
+    """One row per parent that has a contributors object, keyed by the parent's id."""
+    return rows.filter(F.col("contrib").isNotNull()).select(
+        F.col("id").alias(SCORE_TABLES[collection][2]), "subject_id", "day", *loads.CONTRIBUTORS[collection])
+
+
 def _score_load(spark: SparkSession, folder: str, collection: str, columns: list[str],
                 land: Landing | None = None) -> DataFrame:
     land = land or Landing(spark, folder, materialize=True)
-    root = warehouse_dir(spark)
+    root = land.root
     rows = getattr(land, collection)
     parent_name, child_name, fk = SCORE_TABLES[collection]
     contributors = loads.CONTRIBUTORS[collection]
     parent_cols = [c for c in columns if c not in contributors]
     parent = write_and_read(rows.select(*parent_cols), root, parent_name)
-    child = write_and_read(
-        rows.filter(F.col("contrib").isNotNull())
-        .select(F.col("id").alias(fk), "subject_id", "day", *contributors), root, child_name)
+    child = write_and_read(contributor_table(rows, collection), root, child_name)
     quarantine(land, collection, root)
     return parent.join(child.drop(fk), ["subject_id", "day"], "left").select(*columns)
 
@@ -92,7 +100,7 @@ def load_daily_readiness(spark: SparkSession, folder: str, land: Landing | None
 def _simple_load(spark: SparkSession, folder: str, attr: str, collection: str, table: str,
                  columns: list[str], land: Landing | None = None) -> DataFrame:
     land = land or Landing(spark, folder)
-    root = warehouse_dir(spark)
+    root = land.root
     out = write_and_read(getattr(land, attr).select(*columns), root, table)
     quarantine(land, collection, root)
     return out
@@ -148,7 +156,10 @@ def sessions_frame(land: Landing) -> DataFrame:
 def load_sleep_sessions(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled sleep sessions linked to their reconciled sleep day."""
     land = land or Landing(spark, folder)
-    return write_and_read(sessions_frame(land), warehouse_dir(spark), "sleep_sessions")
+    ok = land.requests.filter("ok").select("request_id")
+    write_version(land.table("sleep_periods").filter(F.col("day").isNull()).join(ok, "request_id")
+                  .withColumn("reason", F.lit("no_day")), land.root, "quarantine/sleep")
+    return write_and_read(sessions_frame(land), land.root, "sleep_sessions")
 
 
 def heartrate_rejects(land: Landing) -> DataFrame:
@@ -160,25 +171,41 @@ def heartrate_rejects(land: Landing) -> DataFrame:
                         reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def load_heartrate(spark: SparkSession, folder: str, start_id: int = 0,
-                   land: Landing | None = None) -> DataFrame:
+def numbered_samples(land: Landing, start: int, stored: DataFrame | None) -> DataFrame:
+    """Reconciled samples with ``sample_id``: the stored one where the sample has one already,
+    else the next free number above ``start``, in order of UTC date, subject and time."""
+    samples = land.heartrate.withColumn("_utc_day", F.to_date("ts"))
+    order = ["_utc_day", *SAMPLE_KEY]
+    if stored is None:
+        return with_ids(samples, order, start, "sample_id")
+    known = stored.select("sample_id", *SAMPLE_KEY)
+    return samples.join(known, SAMPLE_KEY).unionByName(
+        with_ids(samples.join(known, SAMPLE_KEY, "left_anti"), order, start, "sample_id"))
+
+
+def load_heartrate(spark: SparkSession, folder: str, land: Landing | None = None, linked: bool = False,
+                   incremental: bool = False) -> DataFrame:
     """Reconciled heart-rate samples with surrogate ids, written partitioned by local day.
 
-    A full load numbers the samples from ``start_id + 1``; the largest id is
-    recorded after the samples are written, and ``surrogate_key`` continues
-    above it for incremental loads, so ids stay unique across loads.
+    A full load numbers the samples from 1.  An incremental one keeps the ids of
+    stored samples and numbers new ones above the largest id ever given.  With
+    ``linked``, samples are attributed to the sessions and workouts around them.
     """
-    from ringlake.plans.checks import record_max_id
+    from ringlake.plans.checks import record_max_id, stored_max_id
+    from ringlake.plans.features import interval_links
     land = land or Landing(spark, folder)
-    root = warehouse_dir(spark)
-    start = start_id
-    samples = loads.heartrate_with_ids(land, start).select(*HEARTRATE_COLUMNS)
-    # Ids follow subject order, so every task would hold nearly every day and write
-    # one small file per day.  Ranging on (day, subject, ts) first gives each task a
-    # run of days (files ~ days + tasks) while a hot day still splits across tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_day = samples.repartitionByRange(n, "local_day", "subject_id", "ts")
-    out = write_and_read(by_day, root, "heartrate", partition_by=["local_day"])
+    root = land.root
+    stored = read_latest(spark, root, "heartrate") if incremental else None
+    samples = numbered_samples(land, stored_max_id(spark, root, "heartrate") if incremental else 0, stored)
+    if linked:
+        samples = interval_links(land, samples)
+    else:
+        samples = samples.withColumns({c: F.lit(None).cast(t) for c, t in LINK_TYPES.items()})
+    if linked or stored is not None:
+        # A join has mixed the days, and every task would write a file for nearly every day.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        samples = samples.repartitionByRange(n, "local_day", "subject_id", "ts")
+    out = write_and_read(samples.select(*HEARTRATE_COLUMNS, *LINK_TYPES), root, "heartrate", partition_by=["local_day"])
     write_version(heartrate_rejects(land), root, "quarantine/heartrate")
     record_max_id(out, root, "heartrate", "sample_id")
-    return out
+    return out if linked else out.select(*HEARTRATE_COLUMNS)

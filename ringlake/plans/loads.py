@@ -164,21 +164,22 @@ def reconciled_by_id(landing, collection: str) -> DataFrame:
     return current
 
 
-def reconciled_sessions(landing) -> DataFrame:
-    """Sleep sessions reconciled per (subject_id, lower-cased id), linked to their day.
-
-    Carries every delivered column; adds ``bedtime_start_ts``/``bedtime_end_ts``
-    instants and ``daily_sleep_id`` (the reconciled sleep day of the same
-    subject and day, else null).
-    """
+def reconciled_periods(landing) -> DataFrame:
+    """Sleep sessions reconciled per (subject_id, lower-cased id), with every delivered column."""
     ok = landing.requests.filter("ok").select("request_id", "pulled_at")
     periods = landing.table("sleep_periods").filter(F.col("day").isNotNull())
     cands = (periods.join(ok, "request_id")
              .withColumn("id", F.lower("id"))
              .withColumn("collection", F.lit("sleep")))
     carry = [c for c in periods.columns if c not in ("subject_id", "id", "request_id")]
-    current = reconcile(cands, ["subject_id", "collection", "id"], carry, landing.cover,
-                        order=("pulled_at", "request_id"))
+    return reconcile(cands, ["subject_id", "collection", "id"], carry, landing.cover,
+                     order=("pulled_at", "request_id"))
+
+
+def reconciled_sessions(landing) -> DataFrame:
+    """``reconciled_periods`` with ``bedtime_start_ts``/``bedtime_end_ts`` instants and
+    ``daily_sleep_id`` (the reconciled sleep day of the same subject and day, else null)."""
+    current = reconciled_periods(landing)
     days = landing.daily_sleep.select("subject_id", "day", F.col("id").alias("daily_sleep_id"))
     return (current.join(days, ["subject_id", "day"], "left")
             .withColumn("bedtime_start_ts", instant(F.col("bedtime_start")))
