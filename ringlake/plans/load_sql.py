@@ -155,7 +155,7 @@ samples AS (
 
 HEARTRATE_SQL = f"""
 WITH {REQUESTS_CTE}, {HEARTRATE_CTE}
-SELECT row_number() OVER (ORDER BY subject_id, ts, source) AS sample_id, subject_id, ts, local_day,
+SELECT row_number() OVER (ORDER BY CAST(ts AS DATE), subject_id, ts, source) AS sample_id, subject_id, ts, local_day,
        source, bpm, pending
 FROM samples
 """
