@@ -98,16 +98,22 @@ def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amou
     def ends(epoch: int) -> Column:
         return F.col("reached") + epoch * F.col("source_size")
 
-    whole = placed(light).where("words > 0").select("key", "words", "shuffled", "reached", "source_size", "target").checkpoint()
+    places = begins.select("key", "stretch")
+
+    def everywhere(per_source: DataFrame) -> DataFrame:
+        """A row for each stretch, so that a large source's documents are not joined in one task."""
+        return places.join(per_source, "key")
+
+    whole = placed(light).where("words > 0").select("key", "stretch", "words", "shuffled", "reached", "source_size", "target").checkpoint()
     filled = whole.groupBy("key").agg(F.coalesce(F.max(F.greatest(*[
         F.when(ends(e) <= F.col("target"), ends(e)).otherwise(0) for e in range(most)])), F.lit(0)).alias("filled"))
     full_epochs = F.floor(F.col("filled") / F.col("source_size"))
     may_repeat = ((F.col("reached") + full_epochs * F.col("source_size") > F.col("filled")) | (full_epochs + 1 < most))
-    gaps = whole.join(filled, "key").where(may_repeat).select(
-        "key", "words", "shuffled", (F.col("target") - F.col("filled")).alias("rest")).checkpoint()
+    gaps = whole.join(everywhere(filled), ["key", "stretch"]).where(may_repeat).select(
+        "key", "stretch", "words", "shuffled", (F.col("target") - F.col("filled")).alias("rest")).checkpoint()
     fillers = gaps.groupBy("key").agg(F.first("rest").alias("rest")).select("key", "rest", F.array().cast("array<long>").alias("last"))
     for i in range(_FILLERS):
-        left = gaps.drop("rest").join(fillers, "key")
+        left = gaps.drop("rest").join(everywhere(fillers), ["key", "stretch"])
         misses = F.abs(F.col("words") - F.col("rest"))
         fits = F.col("words") <= F.col("rest") if i < _FILLERS - 1 else misses < F.col("rest")
         best = (left.where(~F.array_contains("last", F.col("shuffled")) & fits).groupBy("key")
