@@ -73,10 +73,11 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text stays null.  If chunks with one hash differ, none of them is removed.
     """
     checkpoint_dir(docs.sparkSession)
+    # groups are checkpointed before a join on their key: Spark splits a hot key only between two fresh shuffles
     place = {"id": F.col(id_col), "key": text_key(text_col)}
     texts = docs.select(*[c.alias(n) for n, c in place.items()], text_or_empty(text_col).alias("text"))
     found = chunks(texts).checkpoint()
-    spread = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    spread = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     repeated = found.join(spread, "hash").checkpoint()
 
     def by_document(spans: DataFrame, *columns: str) -> DataFrame:
@@ -90,7 +91,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("c.hash", F.array_join(F.slice("text", F.col("c.first") + 1, F.col("c.lines")), "\n").alias("passage"),
                         F.struct("id", "key", "c.first").alias("at")))
     owners = (passages.groupBy("hash").agg(F.min("passage").alias("least"), F.max("passage").alias("most"), F.min("at").alias("at"))
-              .where("least = most").select("hash", "at"))
+              .where("least = most").select("hash", "at").checkpoint())
     doomed = repeated.join(owners, "hash").where(F.struct("id", "key", "first") != F.col("at"))
     lost = by_document(doomed, "first", "lines")
     kept = [c for c in docs.columns if c != count_col]

@@ -126,7 +126,8 @@ def link_classes(fingerprints: DataFrame) -> DataFrame:
     checkpoint_dir(fingerprints.sparkSession)
     key = ["shape", "bits"]
     keyed = fingerprints.select("fingerprint", _keys("fingerprint").alias("k")).select("fingerprint", "k.*")
-    shared = keyed.groupBy(*key).agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi")).where("lo < hi")
+    shared = keyed.groupBy(*key).agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi")).where("lo < hi").checkpoint()
+    # checkpointed, because Spark splits a hot key only if both sides of the join are freshly shuffled
     members = keyed.join(shared, key).checkpoint()
     stars = (members.select("fingerprint", F.explode(F.array("lo", "hi")).alias("other"))
              .where(_distance("fingerprint", "other") <= MAX_BITS))
@@ -135,7 +136,7 @@ def link_classes(fingerprints: DataFrame) -> DataFrame:
               .withColumn("component", F.coalesce("component", "fingerprint")))
     main = (placed.groupBy(*key, "component").count().groupBy(*key)
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("classes"))
-            .where("classes > 1").drop("classes"))
+            .where("classes > 1").drop("classes").checkpoint())
     open_rows = placed.join(main, key).checkpoint()
     left = open_rows.where("component <> main").select(
         *key, F.col("fingerprint").alias("fp_l"), F.col("component").alias("class_l"))
@@ -167,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint 0.  A null id never becomes a component's id unless all are null.
     """
     found = groups(docs, id_col, text_col, shingle).checkpoint()
-    smallest = found.groupBy("root").agg(F.min("id").alias("component_id"))
+    smallest = found.groupBy("root").agg(F.min("id").alias("component_id")).checkpoint()
     return found.join(smallest, "root").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
