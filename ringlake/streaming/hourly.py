@@ -79,12 +79,16 @@ def upsert_hours(batch: DataFrame, batch_id: int, root: str) -> None:
     """Replace the updated hours in version ``batch_id`` of the hourly table."""
     spark = batch.sparkSession
     done = [v for v in versions(spark, root, HOURLY) if v < batch_id]
-    merged = batch
-    if done:
-        old = spark.read.parquet(version_path(root, HOURLY, done[-1]))
-        merged = old.join(batch.select("subject_id", "hour_start"), ["subject_id", "hour_start"],
-                          "left_anti").unionByName(batch)
-    write_version(merged, root, HOURLY, version=batch_id)
+    batch = batch.persist()  # used twice, and each use would fold the samples into the state again
+    try:
+        merged = batch
+        if done:
+            old = spark.read.parquet(version_path(root, HOURLY, done[-1]))
+            merged = old.join(batch.select("subject_id", "hour_start"), ["subject_id", "hour_start"],
+                              "left_anti").unionByName(batch)
+        write_version(merged, root, HOURLY, version=batch_id)
+    finally:
+        batch.unpersist()
 
 
 def hourly_stream(spark: SparkSession, source: str, pulls: DataFrame, root: str,
