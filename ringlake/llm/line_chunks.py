@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by content-defined line chunks.
 
-A hash that rolls over the hashes of neighbouring lines says where a chunk
-ends, so the same passage is cut alike wherever it stands, and added or missing
-lines shift nothing.  A long line is a chunk of its own.  Chunks whose hashes
-repeat in the corpus are compared byte for byte; the first document keeps the
-passage and the others lose it.
+Every line begins a chunk and ends one, each just as many lines long as makes it
+worth removing.  The lines in it alone decide where a chunk ends, so the same
+passage has the same chunks wherever it stands, and together they cover it from
+its first line to its last.  Chunks whose hashes repeat in the corpus are
+compared byte for byte; the first document keeps the passage and the others
+lose it.
 """
 
 from __future__ import annotations
@@ -15,38 +16,57 @@ from pyspark.sql import functions as F
 from ringlake.llm.common import packed, text_key, text_or_empty
 from ringlake.session import checkpoint_dir
 
-WINDOW = 2  # lines the rolling hash covers
-LONG_LINE = 200  # characters, about 35 words
-LEAST_CHUNK = 80  # characters of a chunk of several lines
+LONG_LINE = 200  # characters, about 35 words, that make a line a chunk of its own
+LEAST_CHUNK = 80  # characters of a chunk of several lines, line ends included
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _lines_needed(sizes: Column) -> Column:
+    """How many of the first lines, whose lengths are given, make a chunk; null if all are too few."""
+    def one_more(state: Column, size: Column) -> Column:
+        enough = (state["lines"] > 1) & (state["chars"] >= LEAST_CHUNK)
+        return F.when(enough, state).otherwise(F.struct(
+            (state["lines"] + 1).alias("lines"), (state["chars"] + size + 1).alias("chars")))
+
+    several = F.aggregate(sizes, F.struct(F.lit(0).alias("lines"), F.lit(0).alias("chars")), one_more, lambda state: F.when(
+        (state["lines"] > 1) & (state["chars"] >= LEAST_CHUNK), state["lines"]))
+    return F.when(F.get(sizes, F.lit(0)) >= LONG_LINE, F.lit(1)).otherwise(several)
+
+
 def chunks(docs: DataFrame) -> DataFrame:
-    """From ``id``, ``key`` and ``text``: one row per chunk that may be removed, with
-    ``first`` (line number), ``lines`` and ``hash``."""
-    hashed = docs.select("id", "key", F.transform(
-        _lines(F.col("text")), lambda line: F.struct(F.xxhash64(line).alias("h"), F.length(line).alias("n"))).alias("lines"))
-
-    def ends_after(i: Column) -> Column:
-        rolled = F.get("lines", i)["h"]
-        for back in range(1, WINDOW):  # cyclic shifts: a line leaves the window without a trace
-            older = F.coalesce(F.get("lines", i - back)["h"], F.lit(0))
-            rolled = rolled.bitwiseXOR(F.shiftleft(older, back).bitwiseOR(F.shiftrightunsigned(older, 64 - back)))
-        following = F.coalesce(F.get("lines", i + 1)["n"], F.lit(LONG_LINE))
-        return (F.get("lines", i)["n"] >= LONG_LINE) | (following >= LONG_LINE) | (rolled.bitwiseAND(F.lit(64)) == 0)
-
-    ends = hashed.select("id", "key", "lines", F.filter(
-        F.sequence(F.lit(0), F.size("lines") - 1), ends_after).alias("ends"))
-    cut = ends.select("id", "key", "lines", F.explode(F.transform("ends", lambda end, i: F.struct(
-        F.coalesce(F.get("ends", i - 1) + 1, F.lit(0)).alias("first"), end.alias("last")))).alias("c"))
-    part = F.slice("lines", F.col("c.first") + 1, F.col("c.last") - F.col("c.first") + 1)
-    return (cut.select("id", "key", F.col("c.first").alias("first"), part.alias("part"))
-            .select("id", "key", "first", F.size("part").alias("lines"),
-                    F.aggregate("part", F.lit(0), lambda n, line: n + line["n"]).alias("chars"), F.xxhash64("part").alias("hash"))
-            .where((F.col("chars") >= LONG_LINE) | ((F.col("lines") > 1) & (F.col("chars") >= LEAST_CHUNK))).drop("chars"))
+    """From ``id``, ``key`` and ``text``: one row per chunk, with ``first`` (line
+    number), ``lines`` and ``hash``.  Chunks overlap, but none lies inside another
+    without sharing its first or last line."""
+    lines = _lines(F.col("text"))
+    hashed = docs.select("id", "key", F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+                         F.transform(lines, F.length).alias("sizes"))
+
+    # every line counts one character at least, so LEAST_CHUNK lines are always enough
+    def beginning(i: Column) -> Column:
+        return F.struct(i.alias("first"), _lines_needed(F.slice("sizes", i + 1, LEAST_CHUNK)).alias("lines"))
+
+    def ending(i: Column) -> Column:
+        reach = F.least(i + 1, F.lit(LEAST_CHUNK))
+        needed = _lines_needed(F.reverse(F.slice("sizes", i + 2 - reach, reach)))
+        return F.struct((i + 1 - needed).alias("first"), needed.alias("lines"))
+
+    numbers = F.sequence(F.lit(0), F.size("sizes") - 1)
+    cut = hashed.select("id", "key", "hashes", F.explode(F.array_distinct(F.concat(
+        F.transform(numbers, beginning), F.transform(numbers, ending)))).alias("c")).where("c.lines is not null")
+    return cut.select("id", "key", "c.first", "c.lines", F.xxhash64(F.slice("hashes", F.col("c.first") + 1, F.col("c.lines"))).alias("hash"))
+
+
+def _apart(cuts: str) -> Column:
+    """Ordered chunks without the lines that the one before covers; a later chunk never ends earlier."""
+    def rest(cut: Column, i: Column) -> Column:
+        before = F.get(cuts, i - 1)
+        first = F.greatest(cut["first"], F.coalesce(before["first"] + before["lines"], F.lit(0)))
+        return F.struct(first.alias("first"), (cut["first"] + cut["lines"] - first).alias("lines"))
+
+    return F.transform(cuts, rest)
 
 
 def _without(text: Column, cuts: str) -> Column:
@@ -67,7 +87,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     count_col: str | None = "removed_lines") -> DataFrame:
     """``docs`` without repeated passages, and the number of lines taken out in ``count_col``, if named.
 
-    Of equal chunks that of the smallest id stays, and there the first.  Every
+    A passage is one line of ``LONG_LINE`` characters or several of ``LEAST_CHUNK``
+    together.  Of equal chunks that of the smallest id stays, and there the first.  Every
     row stays, with whatever text is left.  Rows that repeat both id and text
     count as one document and are treated alike; a null id comes first; a null
     text stays null.  If chunks with one hash differ, none of them is removed.
@@ -92,8 +113,10 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.struct("id", "key", "c.first").alias("at")))
     owners = (passages.groupBy("hash").agg(F.min("passage").alias("least"), F.max("passage").alias("most"), F.min("at").alias("at"))
               .where("least = most").select("hash", "at").checkpoint())
-    doomed = repeated.join(owners, "hash").where(F.struct("id", "key", "first") != F.col("at"))
-    lost = by_document(doomed, "first", "lines")
+    # a chunk that overlaps its own first copy, as in a line repeated over and over, does not take lines from it
+    doomed = repeated.join(owners, "hash").where(
+        (F.struct("id", "key") != F.struct("at.id", "at.key")) | (F.col("first") >= F.col("at.first") + F.col("lines")))
+    lost = by_document(doomed, "first", "lines").withColumn("cuts", _apart("cuts"))
     kept = [c for c in docs.columns if c != count_col]
     rows = packed(docs.select(*kept), **place).join(lost.hint("shuffle_hash"), same_document, "left")
     text = F.when(F.col("cuts").isNull(), F.col(f"row.{text_col}")).otherwise(_without(F.col(f"row.{text_col}"), "cuts"))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 
@@ -13,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ringlake.llm import (credentials, jobs, kneser_ney, language, line_chunks, mixing, packing, simhash, spans)
-from tests.llm.conftest import CLASHES
+from tests.llm.conftest import CLASHES, sentence
 
 
 def texts_by_id(rows):
@@ -157,6 +158,24 @@ def test_chunks_do_not_depend_on_what_stands_before(spark):
     assert len(cut[1] & cut[2]) >= len(cut[1]) - 1 > 3
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(5)
+    rows, passages = [], {}
+    for i in range(70):
+        passages[i] = [sentence(rng, 60 // (2 + i % 7) + 1) for _ in range(2 + i % 7)]
+        own = [[sentence(rng, rng.randint(2, 9)) for _ in range(3)] for _ in range(4)]
+        rows += [(i, "\n".join([*own[0], *passages[i], *own[1]])), (100 + i, "\n".join([*own[2], *passages[i], *own[3]]))]
+        passages[100 + i] = [*own[2], *own[3]]
+    same = "one line of some forty characters, always"
+    rows.append((200, "\n".join([same] * 9)))
+    assert max(len(line) for _, text in rows for line in text.split("\n")) < line_chunks.LONG_LINE
+    found = {r["doc_id"]: r for r in line_chunks.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(70):
+        assert found[i]["text"] == rows[2 * i][1] and found[i]["removed_lines"] == 0
+        assert found[100 + i]["text"] == "\n".join(passages[100 + i]) and found[100 + i]["removed_lines"] == 2 + i % 7
+    assert found[200]["text"] == "\n".join([same] * 2) and found[200]["removed_lines"] == 7
+
+
 def test_mix_meets_targets(spark, docs, no_docs, clashing, rows):
     mixed = mixing.mix(docs, jobs.cycled_schedules(docs), mixing.word_count(), F.xxhash64("doc_id", "text")).collect()
     assert len(mixed) == len(rows)
