@@ -17,8 +17,6 @@ from ringlake.session import checkpoint_dir
 
 _STRETCH_BITS = 12  # a source's documents are summed in 4096 stretches of their shuffled order
 
-_FILLERS = 3  # documents chosen by size to end near a source's target
-
 
 def source_key(source_col: str) -> Column:
     """A non-null text per source, in code point order with the null source last."""
@@ -61,6 +59,63 @@ def _due(demand: Column, schedule: Column) -> Column:
     return F.aggregate(schedule, begin, phase)["time"] / F.size(schedule)
 
 
+def _fill_rest(whole: DataFrame, filled: DataFrame, most: int) -> DataFrame:
+    """Documents that fill what each source's target leaves after its first ``filled`` words.
+
+    ``whole`` has every document's ``words`` and ``reached``.  A document's
+    ``place`` is the number of words up to and with it, earlier readings of the
+    source included.  The result has ``key``, ``stretch``, ``place``, ``words``
+    and ``at``, the words taken before.  Each step at least halves a source's
+    rest or takes all that fits: the largest document that fits, if it fills
+    over half, else all that fit in order, up to the first that no longer does.
+    What was passed over or taken singly is too large for the new rest.
+    """
+    places = whole.select("key", "stretch").distinct().checkpoint()
+    readings = F.posexplode(F.array(*[F.col("reached") + e * F.col("source_size") for e in range(most)])).alias("epoch", "place")
+
+    def later(state: DataFrame) -> DataFrame:
+        # a row of the state for each stretch, so that a large source's documents are not joined in one task
+        rows = whole.drop("target").join(places.join(state, "key"), ["key", "stretch"])
+        return rows.select("key", "stretch", "words", "target", "rest", "after", readings).where(F.col("place") > F.col("after"))
+
+    begin = filled.select("key", "target", (F.col("target") - F.col("filled")).alias("rest"), F.col("filled").alias("after"))
+    state, steps = begin, []
+    many = 2 * F.col("best.words") <= F.col("rest")
+    at = F.col("target") - F.col("rest")
+    while True:
+        best = later(state).where("words <= rest").groupBy("key").agg(
+            F.max(F.struct("words", (-F.col("place")).alias("back"), "stretch")).alias("best"))
+        state = state.join(best, "key").checkpoint()
+        sources, in_order = state.agg(F.count("*"), F.count(F.when(many, 1))).first()
+        if not sources:
+            break
+        taken = state.where(~many).select("key", "best.stretch", (-F.col("best.back")).alias("place"), "best.words", at.alias("at"))
+        if in_order:
+            fits = later(state.where(many).drop("best")).where("words <= rest").checkpoint()
+            before = Window.partitionBy("key").orderBy("epoch", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+            begins = fits.groupBy("key", "epoch", "stretch").agg(F.sum("words").alias("begin")).withColumn(
+                "begin", F.coalesce(F.sum("begin").over(before), F.lit(0)))
+            running = Window.partitionBy("key", "epoch", "stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+            summed = fits.join(begins, ["key", "epoch", "stretch"]).withColumn("sum", F.col("begin") + F.sum("words").over(running))
+            taken = taken.unionByName(summed.where("sum <= rest").select(
+                "key", "stretch", "place", "words", (at + F.col("sum") - F.col("words")).alias("at")))
+        steps.append(taken.checkpoint())
+        used = steps[-1].groupBy("key").agg(F.sum("words").alias("used"), F.max("place").alias("last"))
+        state = state.join(used, "key").select("key", "target", (F.col("rest") - F.col("used")).alias("rest"),
+                                               F.when(many, F.col("last")).otherwise(F.col("after")).alias("after"))
+    taken = steps[0] if steps else begin.join(places, "key").where("false").select(
+        "key", "stretch", F.col("after").alias("place"), F.col("after").alias("words"), F.col("rest").alias("at"))
+    for step in steps[1:]:
+        taken = taken.unionByName(step)
+    # one document too large for the rest is taken if that ends nearer to the target
+    used = taken.groupBy("key").agg(F.sum("words").alias("used"))
+    short = begin.join(used, "key", "left").select(
+        "key", "target", (F.col("rest") - F.coalesce("used", F.lit(0))).alias("rest"), "after").where("rest > 0.5").checkpoint()
+    over = (later(short).where("words > rest and words < 2 * rest").join(taken.select("key", "place"), ["key", "place"], "left_anti")
+            .groupBy("key").agg(F.min(F.struct("words", "place", "stretch", at.alias("at"))).alias("best")))
+    return taken.unionByName(over.select("key", "best.*"))
+
+
 def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amount: float = 1.5, most: int = 2,
         source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``times``:
@@ -71,9 +126,9 @@ def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amou
     ``schedule``, an array of weights per phase with a positive sum; sources
     without one are not taken.  The mix takes ``amount`` times all words; a
     source's target is at most ``most`` times its words.  Whole documents are
-    taken, up to ``most`` times each, as long as they fit into the target; a few
-    that best fill the rest are taken last.  Documents without words
-    are taken once.  Repeated rows count each.  Columns of the result's names
+    taken in order, up to ``most`` times each; one that doesn't fit into the target
+    is left out, and later ones fill the rest until none fits.  Documents without
+    words are taken once.  Repeated rows count each.  Columns of the result's names
     are replaced.
     """
     checkpoint_dir(docs.sparkSession)
@@ -88,7 +143,7 @@ def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amou
     before = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     begins = (stretches.select("key", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("begin"))
               .join(plan, "key").checkpoint())
-    running = Window.partitionBy("key", "stretch").orderBy("shuffled").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("key", "stretch").orderBy("shuffled", "words").rowsBetween(Window.unboundedPreceding, 0)
 
     def placed(rows: DataFrame) -> DataFrame:
         """``reached``: words of the source up to and with this document."""
@@ -98,42 +153,23 @@ def mix(docs: DataFrame, schedules: DataFrame, size: Column, order: Column, amou
     def ends(epoch: int) -> Column:
         return F.col("reached") + epoch * F.col("source_size")
 
-    places = begins.select("key", "stretch")
-
-    def everywhere(per_source: DataFrame) -> DataFrame:
-        """A row for each stretch, so that a large source's documents are not joined in one task."""
-        return places.join(per_source, "key")
-
-    whole = placed(light).where("words > 0").select("key", "stretch", "words", "shuffled", "reached", "source_size", "target").checkpoint()
-    filled = whole.groupBy("key").agg(F.coalesce(F.max(F.greatest(*[
-        F.when(ends(e) <= F.col("target"), ends(e)).otherwise(0) for e in range(most)])), F.lit(0)).alias("filled"))
-    full_epochs = F.floor(F.col("filled") / F.col("source_size"))
-    may_repeat = ((F.col("reached") + full_epochs * F.col("source_size") > F.col("filled")) | (full_epochs + 1 < most))
-    gaps = whole.join(everywhere(filled), ["key", "stretch"]).where(may_repeat).select(
-        "key", "stretch", "words", "shuffled", (F.col("target") - F.col("filled")).alias("rest")).checkpoint()
-    fillers = gaps.groupBy("key").agg(F.first("rest").alias("rest")).select("key", "rest", F.array().cast("array<long>").alias("last"))
-    for i in range(_FILLERS):
-        left = gaps.drop("rest").join(everywhere(fillers), ["key", "stretch"])
-        misses = F.abs(F.col("words") - F.col("rest"))
-        fits = F.col("words") <= F.col("rest") if i < _FILLERS - 1 else misses < F.col("rest")
-        best = (left.where(~F.array_contains("last", F.col("shuffled")) & fits).groupBy("key")
-                .agg(F.min(F.struct(misses.alias("miss"), "shuffled", "words")).alias("best")))
-        fillers = fillers.join(best, "key", "left").select(
-            "key", (F.col("rest") - F.coalesce("best.words", F.lit(0))).alias("rest"),
-            F.array_compact(F.array_append("last", F.col("best.shuffled"))).alias("last")).checkpoint()
-    begins = begins.join(filled.join(fillers.drop("rest"), "key", "left"), "key", "left")
+    whole = placed(light).where("words > 0").select("key", "stretch", "words", "reached", "source_size", "target").checkpoint()
+    filled = whole.groupBy("key").agg(F.first("target").alias("target"), F.max(F.greatest(*[
+        F.when(ends(e) <= F.col("target"), ends(e)).otherwise(0) for e in range(most)])).alias("filled")).checkpoint()
+    fillers = _fill_rest(whole, filled, most).groupBy("key", "stretch").agg(F.collect_list(F.struct("place", "at")).alias("f"))
+    begins = begins.join(fillers.select("key", "stretch", F.col("f.place").alias("filler"), F.col("f.at").alias("filler_at")),
+                         ["key", "stretch"], "left")
 
     def taken(epoch: int) -> Column:
-        fits = (F.col("words") > 0) & (ends(epoch) <= F.col("target"))
-        if epoch == 0:
-            fits = fits | (F.col("words") == 0)
-        begin = F.when(F.col("target") > 0, (ends(epoch) - F.col("words")) / F.col("target")).otherwise(0.0)
-        return F.when(fits, _due(F.least(begin, F.lit(1.0)), F.col("schedule")))
+        fits = ends(epoch) <= F.col("target")
+        begin = F.when(fits, ends(epoch) - F.col("words")).otherwise(F.get("filler_at", (F.array_position("filler", ends(epoch)) - 1).cast("int")))
+        time = _due(F.least(begin / F.col("target"), F.lit(1.0)), F.col("schedule"))
+        without_words = _due(F.lit(0.0), F.col("schedule")) if epoch == 0 else F.lit(None)
+        return F.when(F.col("words") == 0, without_words).when(begin.isNotNull(), time)
 
-    fills = F.when(F.array_contains("last", F.col("shuffled")), _due(F.col("filled") / F.col("target"), F.col("schedule")))
     rows = placed(packed(docs.select(*kept), **wanted).withColumn("stretch", stretch))
     return rows.select("row.*", F.col("words").alias("size"), "source_size", "target",
-                       F.array_compact(F.array(*[taken(e) for e in range(most)], fills)).alias("times"))
+                       F.array_sort(F.array_compact(F.array(*[taken(e) for e in range(most)]))).alias("times"))
 
 
 def in_training_order(mixed: DataFrame, partitions: int | None = None) -> DataFrame:

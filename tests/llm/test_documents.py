@@ -202,6 +202,26 @@ def test_mix_meets_targets(spark, docs, no_docs, clashing, rows):
     assert mixing.mix(no_docs, jobs.cycled_schedules(no_docs), mixing.word_count(), F.xxhash64("doc_id")).count() == 0
 
 
+def test_mix_fills_what_a_very_long_document_leaves(spark):
+    rng = random.Random(7)
+    rows, sizes = [], {}
+    for part in (0.1, 0.2, 0.3):
+        words = [rng.randint(100, 900) for _ in range(400)]
+        words.insert(int(400 * (0.79 - part / 2) / (1 - part)), int(sum(words) * part / (1 - part)))  # where the target falls into it
+        sizes[str(part)] = sum(words)
+        rows += [(str(part), n, (i - 200) << 54) for i, n in enumerate(words)]
+    docs = spark.createDataFrame(rows, "source string, n int, place long")
+    schedules = docs.groupBy(mixing.source_key("source").alias("key")).agg(F.array(F.sum("n").cast("double")).alias("schedule"))
+    for amount in (0.8, 1.7):
+        taken, target = collections.Counter(), {}
+        for r in mixing.mix(docs, schedules, F.col("n"), F.col("place"), amount=amount).collect():
+            taken[r["source"]] += r["size"] * len(r["times"])
+            target[r["source"]] = r["target"]
+            assert len(r["times"]) <= 2 and r["times"] == sorted(r["times"]) and all(0 <= t <= 1 for t in r["times"])
+        for source, size in sizes.items():
+            assert target[source] == pytest.approx(amount * size) and abs(taken[source] - target[source]) <= 0.001 * size
+
+
 def test_due_time_inverts_the_schedule(spark):
     rows = spark.createDataFrame([(0.25, [1.0, 3.0]), (0.625, [1.0, 3.0]), (0.5, [0.0, 2.0]), (1.0, [2.0, 0.0])], "x double, s array<double>")
     assert [r[0] for r in rows.select(mixing._due(F.col("x"), F.col("s"))).collect()] == pytest.approx([0.5, 0.75, 0.75, 0.5])
