@@ -41,6 +41,18 @@ def test_secret_spans_are_found_and_judged_by_owner(spark):
     assert found[5, 0]["all_text"] == ""
 
 
+def test_copies_of_a_document_do_not_hide_its_secret(spark):
+    # made-up credentials
+    own, twice, shared = "zx81-KLmn42-PQrs77-tuVW09", "qk53-RSab19-TUcd28-vwEF37", "ab12-CDef34-GHij56-klMN78"
+    rows = [(1, f"see {own}", "a"), (2, f"see {own}", "b"), (3, f"one {twice}", "a"), (4, f"two {twice}", "a"), (5, f"two {twice}", "b"),
+            (6, f"one {shared}", "a"), (7, f"two {shared}", "b"), (8, f"three {shared}", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for least, hidden in ((2, {6, 7, 8}), (3, {6, 7, 8}), (4, set())):
+        found = credentials.scan(docs, example_repositories=least).collect()
+        assert {r["doc_id"] for r in found if not r["spans"]} == hidden
+        assert {r["doc_id"] for r in found if r["live"]} == set(range(1, 9)) - hidden
+
+
 def test_secret_scan_of_odd_tables(docs, no_docs, clashing):
     assert credentials.scan(docs).count() == docs.count() == credentials.scan(clashing).count()
     assert credentials.scan(no_docs).count() == 0
