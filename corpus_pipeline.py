@@ -20,8 +20,12 @@ from ringlake.sources.landing import read_landed
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
-    found = language.identify(packed(docs, text=F.col("text")), language.fit(docs))
+    """Keep documents whose language can be told; those without any letter go, and
+    only those if no document is labelled to learn from."""
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(language.has_letters())
+    found = language.identify(packed(docs, text=F.col("text")), model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 

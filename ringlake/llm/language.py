@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.llm.common import packed
@@ -126,6 +126,11 @@ def fit(docs: DataFrame, rows_per_language: int = 20_000, text_col: str = "text"
     return LanguageModel(languages, np.log(rows / rows.sum()), weights.astype(np.float32))
 
 
+def has_letters(text_col: str = "text") -> Column:
+    """False for a null text too."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the model's probability of that language.
 
@@ -134,7 +139,6 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if model is None:
         return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = spark.sparkContext.broadcast(model)
@@ -147,8 +151,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         return pd.DataFrame({"lang_pred": np.array(found.languages, object)[best],
                              "score": chance[np.arange(len(best)), best]})
 
-    scored = packed(docs.select(*kept), lettered=lettered,
-                    guess=predict(F.when(lettered, F.col(text_col)).otherwise("")))
+    scored = packed(docs.select(*kept), lettered=has_letters(text_col),
+                    guess=predict(F.when(has_letters(text_col), F.col(text_col)).otherwise("")))
     return scored.select(
         "row.*", F.when(F.col("lettered"), F.col("guess.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("lettered"), F.col("guess.score")).otherwise(0.0).alias("score"))

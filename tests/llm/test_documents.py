@@ -327,6 +327,13 @@ def test_every_token_is_packed_once(docs, no_docs, clashing, rows):
     assert packing.pack(no_docs, jobs.vocabulary()).count() == 0
 
 
+def test_pipeline_keeps_unlabelled_documents(spark, docs):
+    import corpus_pipeline
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()
+    assert len(kept) == docs.count() - 4 and not {80, 81, 82, 83} & {r["doc_id"] for r in kept}
+
+
 def test_pipeline_stages_on_odd_tables(spark, clashing, no_docs, tmp_path):
     import corpus_pipeline
     for name, table in (("odd", clashing), ("none", no_docs)):
