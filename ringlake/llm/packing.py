@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.llm.common import text_or_empty
@@ -76,7 +76,8 @@ _PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id",
-         text_col: str = "text", partitions: int | None = None, with_ids: bool = True) -> DataFrame:
+         text_col: str = "text", partitions: int | None = None, with_ids: bool = True,
+         stretch: Column | None = None) -> DataFrame:
     """One row per piece of a document: which of its ids (``start``, ``length``, ``ids``) lie
     where (``sequence_id``, ``offset``).  Without ``with_ids`` that column is null.
 
@@ -84,6 +85,8 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_co
     sequence of ``length`` ids is full.  What is left at a partition's end forms shorter sequences,
     whose lengths are powers of two, so that nothing is padded.  A null text has only ``end_id``.
     Equal documents share a key; a hash of the id spreads them over partitions.
+    If ``stretch`` is given, documents of a smaller stretch come first, and the curve orders
+    those within each: sequences then keep to a training order that stretches divide.
     """
     n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -91,9 +94,11 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_co
     def key(texts: pd.Series) -> pd.Series:
         return pd.Series(curve_keys(texts.tolist()))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"),
+                       *([] if stretch is None else [stretch.alias("stretch")]))
+    order = ["key", "tie"] if stretch is None else ["stretch", "key", "tie"]
     placed = rows.select("*", key("text").alias("key"), F.xxhash64("doc_id").alias("tie"))
-    ordered = placed.repartitionByRange(n, "key", "tie").sortWithinPartitions("key", "tie", "text").select("doc_id", "text")
+    ordered = placed.repartitionByRange(n, *order).sortWithinPartitions(*order, "text").select("doc_id", "text")
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = load_tokenizer(ranks)

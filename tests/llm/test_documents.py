@@ -327,6 +327,16 @@ def test_every_token_is_packed_once(docs, no_docs, clashing, rows):
     assert packing.pack(no_docs, jobs.vocabulary()).count() == 0
 
 
+def test_sequences_keep_to_the_training_order(spark, docs, tmp_path):
+    import corpus_pipeline
+    docs.where("doc_id < 60").select("doc_id", "text").repartitionByRange(6, "doc_id").write.parquet(f"{tmp_path}/mix")
+    mixed = spark.read.parquet(f"{tmp_path}/mix")
+    part = {r[0]: r[1] for r in mixed.select("doc_id", "_metadata.file_name").collect()}
+    packed = corpus_pipeline.training_sequences(spark, mixed, "").where("start = 0").orderBy("sequence_id", "offset").collect()
+    order = [part[r["doc_id"]] for r in packed]
+    assert len(set(order)) > 3 and order == sorted(order)
+
+
 def test_pipeline_keeps_unlabelled_documents(spark, docs):
     import corpus_pipeline
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
