@@ -18,6 +18,12 @@ def text_or_empty(text_col: str = "text") -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
+def encoded(*values: Column) -> Column:
+    """One text that tells apart any two lists of values: bytes, a colon and the value for each, a dash for null."""
+    parts = [v.cast("string") for v in values]
+    return F.concat(*[F.coalesce(F.concat(F.octet_length(p).cast("string"), F.lit(":"), p), F.lit("-")) for p in parts])
+
+
 def text_key(text_col: str = "text") -> Column:
     """Tells apart rows that repeat an id with another text."""
     return F.xxhash64(F.col(text_col))
