@@ -135,11 +135,15 @@ def manifest(rows: DataFrame, leaf: Column, group: Column, order: Column, levels
     A task takes ``levels`` levels of a tree at a time, ``FAN ** levels`` rows.
     """
     named = packed(rows, tree=F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit("")), rank=order, digest=leaf)
-    placed = with_ids(named, ["tree", "rank", "digest"])
-    # checkpointed, so that the rows of a large tree may be dealt to several tasks of the join
+    # checkpointed, since the sort reads its input twice
+    placed = with_ids(named.checkpoint(), ["tree", "rank", "digest"])
     trees = placed.groupBy("tree").agg(F.min("id").alias("first"), F.count("*").alias("size")).checkpoint()
     largest = trees.agg(F.max("size")).first()[0] or 0
-    nodes = placed.join(trees, "tree").select("tree", "size", (F.col("id") - F.col("first")).alias("place"), "digest", "row")
+    # joined a part at a time, so that a large tree's rows don't meet in one task
+    part = lambda place: F.floor(place / FAN ** levels)
+    parts = trees.withColumn("part", F.explode(F.sequence(part(F.col("first")), part(F.col("first") + F.col("size") - 1))))
+    nodes = placed.withColumn("part", part(F.col("id"))).join(parts, ["tree", "part"]).select(
+        "tree", "size", (F.col("id") - F.col("first")).alias("place"), "digest", "row")
     return _proven(nodes, largest, levels, lambda tops: _crown(tops, levels)).select(
         "row", F.col("digest").alias("leaf"), "subroot", "root", F.arrays_zip("before", "after").alias("proof"))
 
