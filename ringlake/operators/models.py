@@ -139,8 +139,12 @@ def forward_selection(df: DataFrame, label: str, cols: Sequence[str]) -> list[tu
 
 
 def vif_table(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, float | None, float | None]]:
-    """R² of each predictor on all others (with intercept) and VIF = 1 / (1 - R²)."""
+    """R² of each predictor on all others (with intercept) and VIF = 1 / (1 - R²); null for constant ones."""
     _, _, gram = centered_gram(df, list(cols))
+    # rounding may leave a constant column some variance
+    varies = df.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
+    constant = [i for i, c in enumerate(cols) if not varies[c]]
+    gram[constant, :] = gram[:, constant] = 0.0
     out = []
     for j, name in enumerate(cols):
         others = [i for i in range(len(cols)) if i != j]

@@ -29,6 +29,14 @@ def stored_max_id(spark: SparkSession, root: str, table: str) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
+def last_sample_id(spark: SparkSession, root: str) -> int:
+    """Largest id that any sample has or had.  A load that stopped after writing its samples
+    hasn't recorded theirs, so the stored table counts too."""
+    samples = read_latest(spark, root, "heartrate")
+    stored = None if samples is None else samples.agg(F.max("sample_id")).first()[0]
+    return max(stored_max_id(spark, root, "heartrate"), stored or 0)
+
+
 def record_max_id(df: DataFrame, root: str, table: str, id_col: str) -> None:
     """Record the largest id of a freshly written table for the next load."""
     spark = df.sparkSession

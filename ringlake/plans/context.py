@@ -8,6 +8,9 @@ reconciled table is then checkpointed on first use (a reliable checkpoint in
 the session's shared checkpoint folder), computed once per job, and re-read
 rather than recomputed after a lost executor.  Nothing is collected to the
 driver.
+
+With ``since`` or ``until``, only requests pulled from the one instant on and before the
+other count, with the records that they delivered.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringlake.operators import packets as pk
 from ringlake.session import checkpoint_dir, warehouse_dir
@@ -23,8 +27,9 @@ from ringlake.sources.landing import read_landed
 
 class Landing:
     def __init__(self, spark: SparkSession, folder: str, materialize: bool = False,
-                 root: str | None = None):
+                 root: str | None = None, since: str | None = None, until: str | None = None):
         self.spark = spark
+        self.since, self.until = since, until
         self._root = root
         self.folder = folder
         self.materialize = materialize
@@ -41,7 +46,15 @@ class Landing:
         return df.checkpoint(eager=True) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.folder, name)
+        rows = read_landed(self.spark, self.folder, name)
+        if name == "pulls":
+            if self.since:
+                rows = rows.filter(F.col("pulled_at") >= F.lit(self.since).cast("timestamp"))
+            if self.until:
+                rows = rows.filter(F.col("pulled_at") < F.lit(self.until).cast("timestamp"))
+        elif name != "subjects" and (self.since or self.until):
+            rows = rows.join(self.table("pulls").select("request_id"), "request_id", "left_semi").select(*rows.columns)
+        return rows
 
     @cached_property
     def requests(self) -> DataFrame:

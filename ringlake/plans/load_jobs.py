@@ -54,12 +54,15 @@ SCORE_TABLES = {
 }
 
 
+def rejected_packets(land: Landing, collection: str) -> DataFrame:
+    """The unusable packets of a collection with their reason."""
+    return (land.scanned.filter((F.col("collection") == collection) & F.col("reason").isNotNull())
+            .select("request_id", "pos", "subject_id", "collection", "reason", "payload")
+            .dropDuplicates(["request_id", "pos"]))
+
+
 def quarantine(land: Landing, collection: str, root: str) -> None:
-    """Write the unusable packets of a collection with their reason."""
-    bad = (land.scanned.filter((F.col("collection") == collection) & F.col("reason").isNotNull())
-           .select("request_id", "pos", "subject_id", "collection", "reason", "payload")
-           .dropDuplicates(["request_id", "pos"]))
-    write_version(bad, root, f"quarantine/{collection}")
+    write_version(rejected_packets(land, collection), root, f"quarantine/{collection}")
 
 
 def contributor_table(rows: DataFrame, collection: str) -> DataFrame:
@@ -127,9 +130,9 @@ def load_vo2_max(spark: SparkSession, folder: str) -> DataFrame:
     return _simple_load(spark, folder, "vo2_max", "vO2_max", "vo2_max", VO2_COLUMNS)
 
 
-def load_workouts(spark: SparkSession, folder: str) -> DataFrame:
+def load_workouts(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled workouts (several per day), keyed by workout id, labels trimmed."""
-    return _simple_load(spark, folder, "workouts", "workout", "workouts", WORKOUT_COLUMNS)
+    return _simple_load(spark, folder, "workouts", "workout", "workouts", WORKOUT_COLUMNS, land)
 
 
 def load_rest_mode_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,12 +156,17 @@ def sessions_frame(land: Landing) -> DataFrame:
             .select(*SESSION_COLUMNS))
 
 
+def rejected_sessions(land: Landing) -> DataFrame:
+    """Delivered sleep sessions that count for no day."""
+    ok = land.requests.filter("ok").select("request_id")
+    return (land.table("sleep_periods").filter(F.col("day").isNull()).join(ok, "request_id")
+            .withColumn("reason", F.lit("no_day")))
+
+
 def load_sleep_sessions(spark: SparkSession, folder: str, land: Landing | None = None) -> DataFrame:
     """Reconciled sleep sessions linked to their reconciled sleep day."""
     land = land or Landing(spark, folder)
-    ok = land.requests.filter("ok").select("request_id")
-    write_version(land.table("sleep_periods").filter(F.col("day").isNull()).join(ok, "request_id")
-                  .withColumn("reason", F.lit("no_day")), land.root, "quarantine/sleep")
+    write_version(rejected_sessions(land), land.root, "quarantine/sleep")
     return write_and_read(sessions_frame(land), land.root, "sleep_sessions")
 
 
@@ -191,12 +199,12 @@ def load_heartrate(spark: SparkSession, folder: str, land: Landing | None = None
     stored samples and numbers new ones above the largest id ever given.  With
     ``linked``, samples are attributed to the sessions and workouts around them.
     """
-    from ringlake.plans.checks import record_max_id, stored_max_id
+    from ringlake.plans.checks import last_sample_id, record_max_id
     from ringlake.plans.features import interval_links
     land = land or Landing(spark, folder)
     root = land.root
     stored = read_latest(spark, root, "heartrate") if incremental else None
-    samples = numbered_samples(land, stored_max_id(spark, root, "heartrate") if incremental else 0, stored)
+    samples = numbered_samples(land, last_sample_id(spark, root) if incremental else 0, stored)
     if linked:
         samples = interval_links(land, samples)
     else:

@@ -7,13 +7,23 @@ writers always write a new one, so a version being read is never overwritten
 and a crashed write leaves only an incomplete folder that nobody reads.
 The file system is reached through Hadoop's API, so the same code runs on a
 local disk, HDFS or an object store.
+
+A version may also replace some parts of a table only (see ``replace_parts``).
+It then holds the files of those parts, and a list beside it names the parts of
+earlier versions that stay as they are.  Clean up old versions only after a
+version that was written whole.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PART = "part"  # a partition column that only lays out a table: readers don't see it
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,8 +38,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Complete versions of a table, oldest first."""
+def _complete(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Complete versions of a table, those from before it was dropped included."""
     base = f"{root.rstrip('/')}/{name}"
     fs, hpath, jvm = _fs(spark, base)
     if not fs.exists(hpath):
@@ -45,10 +55,105 @@ def versions(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(found)
 
 
+def _dropped(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/_dropped"
+
+
+def versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Complete versions of a table, oldest first; none from before it was last dropped."""
+    gone = int(_read_text(spark, _dropped(root, name)) or 0)
+    return [v for v in _complete(spark, root, name) if v > gone]
+
+
+def drop_versions(spark: SparkSession, root: str, name: str) -> None:
+    """Hide all rows that a table has so far from every reader, for good.  Its old files are
+    left to whoever cleans up old versions."""
+    done = _complete(spark, root, name)
+    if done:
+        _write_text(spark, _dropped(root, name), str(done[-1]))
+
+
 def version_path(root: str, name: str, version: int) -> str:
     return f"{root.rstrip('/')}/{name}/v={version:06d}"
 
 
+def _next_version(spark: SparkSession, root: str, name: str) -> int:
+    return max(_complete(spark, root, name), default=0) + 1
+
+
+def _kept_parts(root: str, name: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{name}/_kept-{version:06d}.json"
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    source = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath, _ = _fs(spark, path)
+    target = fs.create(hpath, True)
+    try:
+        target.write(bytearray(text.encode()))
+    finally:
+        target.close()
+
+
+def parts(spark: SparkSession, root: str, name: str, version: int) -> dict[str, str]:
+    """Folder of every part of a version, below the table's own folder, by the part's name
+    (``column=value``); empty if the version isn't laid out in parts."""
+    path = version_path(root, name, version)
+    fs, hpath, _ = _fs(spark, path)
+    own = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    found = {part: f"v={version:06d}/{part}" for part in own if "=" in part}
+    kept = _read_text(spark, _kept_parts(root, name, version))
+    return found | {folder.split("/")[1]: folder for folder in json.loads(kept)["folders"]} if kept else found
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
+    """One version of a table, the parts that it took over from earlier ones included."""
+    kept = _read_text(spark, _kept_parts(root, name, version))
+    if not kept:
+        return spark.read.parquet(version_path(root, name, version)).drop(PART)
+    schema = StructType.fromJson(json.loads(kept)["schema"])
+    base = f"{root.rstrip('/')}/{name}"
+    folders = [f"{base}/{folder}" for folder in parts(spark, root, name, version).values()]
+    if not folders:
+        return spark.createDataFrame([], schema).drop(PART)
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.names).drop(PART)
+
+
+def replace_parts(df: DataFrame, root: str, name: str, touched: Sequence[str], part: Column, column: str = PART,
+                  order: Sequence[str] = (), version: int | None = None) -> int:
+    """Write a version in which ``df`` holds all rows of the parts ``touched``; other parts keep their files.
+
+    ``part`` gives a row's part, which the partition column ``column`` stores; ``order``
+    sorts the rows within their files.  A table that isn't laid out in parts yet is
+    written whole.  With ``version``, the version before that one is the one that changes, so
+    a replayed write gives the same table.
+    """
+    spark = df.sparkSession
+    done = [v for v in versions(spark, root, name) if version is None or v < version]
+    folders = parts(spark, root, name, done[-1]) if done else {}
+    if done and not folders:
+        rest = read_version(spark, root, name, done[-1]).where(~part.cast("string").isin(list(touched)))
+        df = rest.unionByName(df)
+    version = version or _next_version(spark, root, name)
+    laid_out = df.withColumn(column, part).hint("rebalance", F.col(column)).sortWithinPartitions(column, *order)
+    names = {f"{column}={value}" for value in touched}
+    _write_text(spark, _kept_parts(root, name, version), json.dumps(
+        {"schema": laid_out.schema.jsonValue(), "folders": [f for p, f in folders.items() if p not in names]}))
+    laid_out.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "static").parquet(
+        version_path(root, name, version))
+    return version
+
+
 def write_version(df: DataFrame, root: str, name: str, version: int | None = None,
                   partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
     """Write ``df`` as a version of table ``name``; returns the version number.
@@ -59,8 +164,9 @@ def write_version(df: DataFrame, root: str, name: str, version: int | None = Non
     """
     spark = df.sparkSession
     if version is None:
-        done = versions(spark, root, name)
-        version = (done[-1] + 1) if done else 1
+        version = _next_version(spark, root, name)
+    if exists(spark, _kept_parts(root, name, version)):
+        _write_text(spark, _kept_parts(root, name, version), "")
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -68,13 +174,12 @@ def write_version(df: DataFrame, root: str, name: str, version: int | None = Non
     return version
 
 
-def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-                before: int | None = None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version (older than ``before`` when given), or None."""
     done = [v for v in versions(spark, root, name) if before is None or v < before]
     if not done:
         return None
-    return spark.read.format(fmt).load(version_path(root, name, done[-1]))
+    return read_version(spark, root, name, done[-1])
 
 
 def write_and_read(df: DataFrame, root: str, name: str,

@@ -81,6 +81,9 @@ def test_samples_keep_their_ids_over_loads(spark, loaded, sf_small):
     new = {k for k, i in ids.items() if i % 10 == 3}
     assert {k: i for k, i in found.items() if k not in new} == {k: i for k, i in ids.items() if k not in new}
     assert sorted(found[k] for k in new) == list(range(total + 1, total + len(new) + 1))
+    # as if a load had stopped after it wrote a sample, before it recorded the largest id
+    write_version(again.withColumn("sample_id", F.col("sample_id") + 1000), store, "heartrate", partition_by=["local_day"])
+    assert checks.last_sample_id(spark, store) == total + len(new) + 1000
     checks.record_max_id(spark.createDataFrame([(5,)], "sample_id long"), store, "heartrate", "sample_id")
     assert checks.stored_max_id(spark, store, "heartrate") == total + len(new)
 
@@ -109,11 +112,22 @@ def test_create_and_drop(spark, sf_small):
     assert schema.drop(spark, store, "daily_sleep") and not schema.drop(spark, store, "daily_sleep")
     left = {r["table_name"]: r["links"] for r in schema.describe(spark, store).collect()}
     assert "daily_sleep" not in left and left["heartrate"] == ["daily_activity_id"] and left["sleep_sessions"] == []
+    assert read_latest(spark, store, "daily_sleep") is None and read_latest(spark, store, "heartrate").count() == 0
     assert schema.create_missing(spark, store) == ["daily_sleep"]
+    assert read_latest(spark, store, "daily_sleep").count() == 0
+
+
+def test_dropped_rows_stay_away(spark):
+    store = schema.new_store(spark)
+    schema.create_missing(spark, store)
+    write_version(spark.range(3), store, "daily_sleep")
+    assert schema.drop(spark, store, "daily_sleep") and read_latest(spark, store, "daily_sleep") is None
+    schema.create_missing(spark, store)
+    assert read_latest(spark, store, "daily_sleep").count() == 0
 
 
 def test_a_constant_predictor_leaves_other_inflation_factors(spark):
-    data = [(float(i), float(i * i % 7), 3.0, 2.0 * i) for i in range(30)]
+    data = [(float(i), float(i * i % 7), 0.1, 2.0 * i) for i in range(31)]  # sums of 0.1 are off a little
     table = spark.createDataFrame(data, "a double, b double, c double, d double")
     found = {name: (r2, vif) for name, r2, vif in models.vif_table(table, ["a", "b", "c"])}
     assert found["c"] == (None, None) and 0 <= found["a"][0] < 1 and found["a"][1] == pytest.approx(found["b"][1]) and found["a"][1] >= 1
