@@ -61,7 +61,7 @@ def _dropped(root: str, name: str) -> str:
 
 def versions(spark: SparkSession, root: str, name: str) -> list[int]:
     """Complete versions of a table, oldest first; none from before it was last dropped."""
-    gone = int(_read_text(spark, _dropped(root, name)) or 0)
+    gone = int(_read_text(spark, _dropped(root, name)) or -1)
     return [v for v in _complete(spark, root, name) if v > gone]
 
 
@@ -144,7 +144,8 @@ def replace_parts(df: DataFrame, root: str, name: str, touched: Sequence[str], p
     if done and not folders:
         rest = read_version(spark, root, name, done[-1]).where(~part.cast("string").isin(list(touched)))
         df = rest.unionByName(df)
-    version = version or _next_version(spark, root, name)
+    if version is None:
+        version = _next_version(spark, root, name)
     laid_out = df.withColumn(column, part).hint("rebalance", F.col(column)).sortWithinPartitions(column, *order)
     names = {f"{column}={value}" for value in touched}
     _write_text(spark, _kept_parts(root, name, version), json.dumps(
