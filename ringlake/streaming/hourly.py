@@ -1,119 +1,86 @@
-"""Streaming hourly heart-rate summary per subject, late samples included.
-
-Samples are grouped by (subject, UTC day) and summarised per UTC clock hour
-of that day.  The state of a group holds, per sample key (instant, source),
-the winning delivery so far: a final row
-beats every pending row, the earliest final wins among finals, the latest
-pending among pendings, and ties take the greatest bpm.  That choice does not
-depend on arrival order, so the summary after any sequence of batches,
-restarts and late arrivals equals the batch summary.  A group's state is at
-most one day of one subject's distinct samples (repeated deliveries of a
-sample collapse to one entry); no watermark drops it, because a sample may
-arrive arbitrarily late.  A day per group, rather than an hour, keeps the
-number of Python calls per micro-batch low.  Updated hours are upserted into a
-versioned table, one version per micro-batch.
+"""Streaming hourly heart-rate summary per subject, for samples that arrive in any order.
+
+A sample may be delivered several times.  The stream's state is a table with one
+row per sample (subject, instant, source) that holds its best deliveries so far: the
+earliest final one and the latest pending one, ties to the greatest bpm.  Both
+are a minimum or maximum, so batch sizes, restarts and the order of arrival don't change
+them.  The table is laid out in days; a micro-batch folds its rows into the days that
+they belong to and summarizes the hours of those days anew.  All of it is plain
+aggregation by sample, so a device that sends very many spreads over the tasks.
+
+With a ``watermark``, only samples that arrive after their hour has ended count, up to
+that many days later.  Later ones are set aside with a reason, and days that no
+sample may change any more leave the state.  This needs files in order of arrival.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ringlake.functions import instant
 from ringlake.operators.packets import requests
 from ringlake.plans.loads import bad_bpm
-from ringlake.sources.tables import read_latest, version_path, versions, write_version
+from ringlake.sources.tables import parts, read_latest, replace_parts, versions
 
 HEARTRATE_SCHEMA = ("subject_id bigint, request_id bigint, timestamp string, bpm int, "
                     "source string, pending boolean")
 OUT_SCHEMA = ("subject_id bigint, hour_start timestamp, n bigint, min_bpm int, max_bpm int, "
               "mean_bpm double")
-STATE_SCHEMA = ("ts array<bigint>, source array<string>, fin array<boolean>, pa array<bigint>, "
-                "rid array<bigint>, bpm array<int>")
-HOURLY = "heartrate_hourly"
-_COLS = ["ts", "source", "fin", "pa", "rid", "bpm"]
-
-
-def _winners(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per (ts, source): final beats pending; earliest final, latest pending;
-    ties to the greatest bpm."""
-    fin = rows["fin"].astype(bool)
-    rows = rows.assign(_k1=fin.astype(int),
-                       _k2=rows["pa"].where(~fin, -rows["pa"]),
-                       _k3=rows["rid"].where(~fin, -rows["rid"]))
-    rows = rows.sort_values(["ts", "source", "_k1", "_k2", "_k3", "bpm"], kind="mergesort")
-    return rows.drop_duplicates(["ts", "source"], keep="last")[_COLS]
-
-
-HOUR_MICROS = 3_600_000_000
-
-
-def update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-    """Fold new samples of one subject and UTC day into its state; emit its hours."""
-    frames = [b[_COLS] for b in batches]
-    if state.exists:
-        old = state.get
-        frames.append(pd.DataFrame({c: list(old[i]) for i, c in enumerate(_COLS)}))
-    rows = _winners(pd.concat(frames, ignore_index=True))
-    state.update(tuple(rows[c].tolist() for c in _COLS))
-    hour = (rows["ts"].astype("int64") // HOUR_MICROS) * HOUR_MICROS
-    per_hour = rows["bpm"].astype("int64").groupby(hour).agg(["count", "min", "max", "mean"])
-    yield pd.DataFrame({
-        "subject_id": key[0],
-        "hour_start": pd.to_datetime(per_hour.index.to_numpy(), unit="us"),
-        "n": per_hour["count"].to_numpy(dtype="int64"),
-        "min_bpm": per_hour["min"].to_numpy(dtype="int32"),
-        "max_bpm": per_hour["max"].to_numpy(dtype="int32"),
-        "mean_bpm": per_hour["mean"].to_numpy(dtype="float64"),
-    })
-
-
-def upsert_hours(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Replace the updated hours in version ``batch_id`` of the hourly table."""
-    spark = batch.sparkSession
-    done = [v for v in versions(spark, root, HOURLY) if v < batch_id]
-    batch = batch.persist()  # used twice, and each use would fold the samples into the state again
-    try:
-        merged = batch
-        if done:
-            old = spark.read.parquet(version_path(root, HOURLY, done[-1]))
-            merged = old.join(batch.select("subject_id", "hour_start"), ["subject_id", "hour_start"],
-                              "left_anti").unionByName(batch)
-        write_version(merged, root, HOURLY, version=batch_id)
-    finally:
-        batch.unpersist()
-
-
-def hourly_stream(spark: SparkSession, source: str, pulls: DataFrame, root: str,
-                  checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+STATE, HOURLY, TOO_LATE = "heartrate_deliveries", "heartrate_hourly", "quarantine/heartrate_too_late"
+_SAMPLE = ["subject_id", "hour_start", "ts", "source"]
+
+
+def deliveries(rows: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Possible readings of successful requests, with their hour and their time of arrival."""
+    ok = requests(pulls).filter("ok").select("request_id", "pulled_at")
+    return (rows.join(ok, "request_id").filter(~bad_bpm(F.col("bpm"))).withColumn("ts", instant(F.col("timestamp")))
+            .filter(F.col("ts").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "ts")))
+
+
+def _forgotten(rows: DataFrame, batch_id: int, root: str, watermark: int) -> list[str]:
+    """Days in the state whose hours the watermark has passed."""
+    spark = rows.sparkSession
+    done = [v for v in versions(spark, root, STATE) if v < batch_id]
+    passed = F.max("pulled_at") - F.expr(f"INTERVAL {watermark + 1} DAYS")
+    day = rows.agg(F.date_format(passed, "yyyy-MM-dd")).first()[0]
+    known = parts(spark, root, STATE, done[-1]) if done and day else {}
+    return [part.split("=")[1] for part in known if part.split("=")[1] < day]
+
+
+def fold(rows: DataFrame, batch_id: int, root: str, watermark: int | None = None) -> None:
+    """Fold one micro-batch of deliveries into version ``batch_id`` of the state and the hourly table."""
+    forgotten: list[str] = []
+    if watermark is not None:
+        hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+        within = F.col("pulled_at") <= hour_end + F.expr(f"INTERVAL {watermark} DAYS")
+        late = rows.filter(F.col("pulled_at") >= hour_end)
+        replace_parts(late.filter(~within).withColumn("reason", F.lit("after_watermark")), root, TOO_LATE, [str(batch_id)],
+                      F.lit(str(batch_id)), version=batch_id)
+        forgotten = _forgotten(rows, batch_id, root, watermark)
+        rows = late.filter(within)
+    day = F.date_format("hour_start", "yyyy-MM-dd")
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    delivery = [F.struct("pulled_at", "request_id", (sign * F.col("bpm")).alias("order"), "bpm") for sign in (-1, 1)]
+    state = rows.select(*_SAMPLE, F.when(~F.col("pending"), delivery[0]).alias("final"), F.when(F.col("pending"), delivery[1]).alias("open"))
+    stored = read_latest(rows.sparkSession, root, STATE, before=batch_id)
+    if stored is not None:
+        state = state.unionByName(stored.filter(day.isin(days)))
+    state = state.groupBy(*_SAMPLE).agg(F.min("final").alias("final"), F.max("open").alias("open"))
+    replace_parts(state, root, STATE, [*days, *forgotten], day, order=_SAMPLE, version=batch_id)
+    state = read_latest(rows.sparkSession, root, STATE, before=batch_id + 1).filter(day.isin(days))
+    samples = state.select("subject_id", "ts", F.coalesce("final.bpm", "open.bpm").alias("bpm"))
+    replace_parts(hourly_batch(samples), root, HOURLY, days, day, order=["subject_id", "hour_start"], version=batch_id)
+
+
+def hourly_stream(spark: SparkSession, source: str, pulls: DataFrame, root: str, checkpoint: str,
+                  files_per_batch: int | None = None, watermark: int | None = None) -> DataFrame:
     """Process every new heart-rate file, then return the hourly summary table."""
-    # Ship this module's state function by value, so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(HEARTRATE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    ok = requests(pulls).filter("ok").select("request_id", "pulled_at")
-    rows = (reader.parquet(source).join(ok, "request_id")
-            .filter(~bad_bpm(F.col("bpm")))
-            .withColumn("ts_i", instant(F.col("timestamp")))
-            .filter(F.col("ts_i").isNotNull())
-            .select("subject_id", F.date_trunc("day", "ts_i").alias("day_start"),
-                    F.unix_micros("ts_i").alias("ts"), "source",
-                    (~F.col("pending")).alias("fin"), F.unix_micros("pulled_at").alias("pa"),
-                    F.col("request_id").alias("rid"), "bpm"))
-    summary = rows.groupBy("subject_id", "day_start").applyInPandasWithState(
-        update_day, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    query = (summary.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: upsert_hours(df, bid, root))
+    query = (reader.parquet(source).writeStream
+             .foreachBatch(lambda rows, batch_id: fold(deliveries(rows, pulls), batch_id, root, watermark))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     latest = read_latest(spark, root, HOURLY)
@@ -121,7 +88,7 @@ def hourly_stream(spark: SparkSession, source: str, pulls: DataFrame, root: str,
 
 
 def hourly_batch(samples: DataFrame) -> DataFrame:
-    """The same summary computed in one batch from reconciled samples."""
+    """The summary of reconciled samples."""
     return (samples.groupBy("subject_id", F.date_trunc("hour", "ts").alias("hour_start"))
             .agg(F.count("*").alias("n"), F.min("bpm").alias("min_bpm"),
                  F.max("bpm").alias("max_bpm"), F.avg("bpm").alias("mean_bpm")))
