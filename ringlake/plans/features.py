@@ -6,7 +6,9 @@ reconciled table from ``ringlake.plans.loads``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions import local_clock
@@ -360,3 +362,26 @@ def subject_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
         *[F.max(n).alias(n) for n in null],
         F.coalesce(F.max("pending"), F.lit(False)).alias("any_pending"),
         F.count("*").cast("int").alias("n_sources"))
+
+
+# ---- trends ----------------------------------------------------------------------------------
+
+def rolling_means(scores: DataFrame, days: int = 7) -> DataFrame:
+    """``scores`` (subject_id, kind, day, score, ...) with the number and mean of each subject's scores in
+    the ``days`` calendar days up to each row's, and the change of the mean from the days before those.
+
+    Days without a record count as days without a score, so the windows go by date, not by row.
+    """
+    by_date = Window.partitionBy("subject_id", "kind").orderBy(F.unix_date("day"))
+    week, before = by_date.rangeBetween(1 - days, 0), by_date.rangeBetween(1 - 2 * days, -days)
+    mean = F.avg("score").over(week)
+    return scores.select("*", F.count("score").over(week).alias("n_scores"), mean.alias("mean_score"),
+                         (mean - F.avg("score").over(before)).alias("change"))
+
+
+def score_rolling_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly means of each subject's sleep, readiness and activity scores, provisional ones included."""
+    land = Landing(spark, folder)
+    scores = [getattr(land, f"daily_{kind}").select("subject_id", F.lit(kind).alias("kind"), "day", "score", "pending")
+              for kind in ("sleep", "readiness", "activity")]
+    return rolling_means(reduce(DataFrame.unionByName, scores))

@@ -266,3 +266,18 @@ hits AS (
 SELECT s.subject_id, s.day, s.score, h.id IS NOT NULL AS in_rest_mode, h.id AS period_id
 FROM sleep_t s LEFT JOIN hits h ON h.subject_id = s.subject_id AND h.day = s.day AND h.rn = 1
 """
+
+SCORE_ROLLING_TREND_SQL = f"""
+WITH {LOADED_CTES},
+s AS (
+  SELECT subject_id, 'sleep' AS kind, day, score, pending FROM sleep_t
+  UNION ALL SELECT subject_id, 'readiness', day, score, pending FROM readiness_t
+  UNION ALL SELECT subject_id, 'activity', day, score, pending FROM activity_t
+)
+SELECT a.subject_id, a.kind, a.day, a.score, a.pending,
+       count(b.score) FILTER (b.day > a.day - 7) AS n_scores,
+       avg(b.score) FILTER (b.day > a.day - 7) AS mean_score,
+       avg(b.score) FILTER (b.day > a.day - 7) - avg(b.score) FILTER (b.day <= a.day - 7) AS change
+FROM s a JOIN s b ON b.subject_id = a.subject_id AND b.kind = a.kind AND b.day BETWEEN a.day - 13 AND a.day
+GROUP BY ALL
+"""

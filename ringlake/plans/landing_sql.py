@@ -102,3 +102,28 @@ SELECT subject_id, collection, day, record_id, request_id, pos, pending, payload
 UNION ALL
 SELECT subject_id, collection, day, record_id, request_id, pos, pending, payload FROM byid
 """
+
+# Day by day: every lost day, then the runs of consecutive ones.
+REFETCH_PLAN_SQL = f"""
+WITH {REQUESTS_CTE},
+r AS (SELECT * FROM reqs WHERE name_ok),
+wanted AS (
+  SELECT DISTINCT subject_id, collection, unnest(generate_series(pull_start, pull_end, INTERVAL 1 DAY))::DATE AS day
+  FROM r WHERE NOT ok
+),
+lost AS (
+  SELECT subject_id, collection, day,
+         day - row_number() OVER (PARTITION BY subject_id, collection ORDER BY day)::INT AS run
+  FROM wanted w
+  WHERE day < (SELECT max(pull_end) FROM r WHERE ok AND r.subject_id = w.subject_id AND r.collection = w.collection)
+    AND NOT EXISTS (SELECT 1 FROM r WHERE ok AND r.subject_id = w.subject_id AND r.collection = w.collection
+                    AND pull_start <= day AND day < pull_end)
+),
+runs AS (
+  SELECT subject_id, collection, min(day) AS start_date, max(day) AS end_date, count(*)::INT AS n_days
+  FROM lost GROUP BY subject_id, collection, run
+)
+SELECT *, (SELECT count(*) FROM r WHERE NOT ok AND r.subject_id = runs.subject_id AND r.collection = runs.collection
+           AND pull_start <= end_date AND pull_end >= start_date AND pull_start <= pull_end) AS n_failed
+FROM runs
+"""

@@ -11,6 +11,8 @@ from tests.oracle import assert_same, duck
 STATEMENTS = [
     ("overlap_dedup", intake.overlap_dedup, landing_sql.OVERLAP_DEDUP_SQL),
     ("pending_merge", intake.pending_merge, landing_sql.OVERLAP_DEDUP_SQL),
+    ("refetch_plan", intake.refetch_plan, landing_sql.REFETCH_PLAN_SQL),
+    ("score_rolling_trend", features.score_rolling_trend, features_sql.SCORE_ROLLING_TREND_SQL),
     ("load_daily_sleep", load_jobs.load_daily_sleep, load_sql.DAILY_SLEEP_SQL),
     ("load_daily_activity", load_jobs.load_daily_activity, load_sql.DAILY_ACTIVITY_SQL),
     ("load_daily_readiness", load_jobs.load_daily_readiness, load_sql.DAILY_READINESS_SQL),
