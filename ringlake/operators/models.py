@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.operators.stats import centered_gram
@@ -138,6 +138,49 @@ def forward_selection(df: DataFrame, label: str, cols: Sequence[str]) -> list[tu
     return steps
 
 
+def backtest_models(sums: dict[str, dict[tuple[int, int], Row]], medians: dict[tuple[str, int], float], k: int) -> list[tuple]:
+    """Least squares of the last of ``k + 1`` columns on the others, for every month from all months before it.
+
+    ``sums`` has each month's ``stats.pair_sums``, ``medians`` those of the rows before a month by
+    column, which stand in for missing values.  Returns (month, rows, mean of the target, fill, coefficients),
+    the last null if more than one fit is best.  Columns without any spread get the coefficient 0.
+    """
+    names = ["n", "sx", "sxy"]
+    total = {name: np.zeros((k + 1, k + 1)) for name in names}
+    least, greatest = np.full(k + 1, np.inf), np.full(k + 1, -np.inf)
+    models = []
+    for month in sorted(sums):
+        rows = total["n"][k, k]
+        if rows:
+            fill = np.array([medians.get((month, i), 0.0) for i in range(k)] + [0.0])
+            # what a column's values add up to over the rows that lack the other one, and over all when filled
+            n, s = total["n"], total["sx"]
+            alone = np.diag(s)[:, None] - s
+            neither = rows - np.diag(n)[:, None] - np.diag(n)[None, :] + n
+            products = total["sxy"] + alone * fill[None, :] + alone.T * fill[:, None] + neither * np.outer(fill, fill)
+            means = (np.diag(s) + fill * (rows - np.diag(n))) / rows
+            spread = products - rows * np.outer(means, means)
+            used = np.flatnonzero(least[:k] < greatest[:k])
+            scale = np.sqrt(np.maximum(np.diag(spread), 0.0))
+            shape = spread[np.ix_(used, used)] / np.outer(scale[used], scale[used])
+            coefficients = None
+            if rows > len(used) and np.linalg.matrix_rank(shape, tol=1e-9) == len(used):
+                found = np.zeros(k)
+                found[used] = np.linalg.solve(shape, spread[used, k] / scale[used]) / scale[used]
+                coefficients = [*found.tolist(), float(means[k] - means[:k] @ found)]
+            models.append((month, int(rows), float(means[k]), fill[:k].tolist(), coefficients))
+        for (x, y), row in sums[month].items():
+            for name in names:
+                total[name][x, y] += row[name]
+            if x != y:
+                total["n"][y, x] += row["n"]
+                total["sx"][y, x] += row["sy"]
+                total["sxy"][y, x] += row["sxy"]
+            else:
+                least[x], greatest[x] = min(least[x], row["lox"]), max(greatest[x], row["hix"])
+    return models
+
+
 def vif_table(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, float | None, float | None]]:
     """R² of each predictor on all others (with intercept) and VIF = 1 / (1 - R²); null for constant ones."""
     _, _, gram = centered_gram(df, list(cols))

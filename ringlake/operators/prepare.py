@@ -27,7 +27,7 @@ def impute(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = KEY,
     feature without any value stays null."""
     long = long_form(df, cols, keys, "feature", "value")
     source = long if medians_from is None else long_form(medians_from, cols, keys, "feature", "value")
-    med = exact_percentiles(source, "feature", "value", keys, [0.5]).select(
+    med = exact_percentiles(source, "feature", "value", [0.5]).select(
         "feature", F.col("percentile").alias("_median"))
     return (long.join(med, "feature", "left")
             .select(*keys, "feature", F.coalesce("value", "_median").alias("value"),
@@ -88,7 +88,7 @@ def bin_quantile(df: DataFrame, col: str = "score", n: int = 4,
     """Bin by the k/n percentiles (k = 1..n-1, linear interpolation): the bin is the
     number of distinct edges at or below the value, so equal values share a bin."""
     long = df.select(*keys, F.lit("q").alias("_g"), F.col(col).cast("double").alias("_v"))
-    found = exact_percentiles(long, "_g", "_v", keys, [k / n for k in range(1, n)]).collect()
+    found = exact_percentiles(long, "_g", "_v", [k / n for k in range(1, n)]).collect()
     edges = sorted({float(r["percentile"]) for r in found})
     value = F.col(col).cast("double")
     b = sum((F.when(value >= F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
@@ -124,3 +124,14 @@ def stratified_split(df: DataFrame, label: Sequence[str], test_ratio: float = 0.
     return (ranked.join(classes, cond)
             .withColumn("is_test", (F.col("_pos") - F.col("_first") + 1) <= want)
             .select(*df.columns, "is_test"))
+
+
+def oversample(df: DataFrame, label: str, seed: int = 87654321, keys: Sequence[str] = KEY) -> DataFrame:
+    """Repeat rows until every class has as many as the largest: each row equally often, and once
+    more the first rows of the class in the order of a seeded hash of the key."""
+    ranked = with_ids(df.withColumn("_h", F.xxhash64(F.lit(seed), *keys)), [label, "_h", *keys], id_col="_pos")
+    classes = ranked.groupBy(label).agg(F.min("_pos").alias("_first"), F.count("*").alias("_n")).checkpoint()
+    largest = classes.agg(F.max("_n")).first()[0] or 0
+    extra = (F.col("_pos") - F.col("_first") < largest % F.col("_n")).cast("int")
+    times = F.floor(F.lit(largest) / F.col("_n")).cast("int") + extra
+    return ranked.join(classes, label).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*df.columns)

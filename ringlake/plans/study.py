@@ -8,7 +8,7 @@ from train rows; MLlib does the fitting, and every table is a DataFrame.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -64,6 +64,12 @@ class Study:
         self.seed = seed
         self.test_ratio = test_ratio
 
+    def binned(self, bins: DataFrame) -> Study:
+        """The same study with other score bins."""
+        other = Study(self.spark, self.land.folder, self.seed, self.test_ratio)
+        other.land, other.features, other.custom_bins = self.land, self.features, bins
+        return other
+
     @cached_property
     def features(self) -> DataFrame:
         return self.land.keep(feature_frame(self.land))
@@ -126,8 +132,8 @@ class Study:
         return LinearRegression(featuresCol="v", labelCol="label", regParam=0.0,
                                 solver="normal", standardization=False).fit(self.train())
 
-    def fit_logistic(self):
-        train = self.train().withColumn("cls", F.col("bin").cast("double"))
+    def fit_logistic(self, train: DataFrame | None = None):
+        train = (train or self.train()).withColumn("cls", F.col("bin").cast("double"))
         return LogisticRegression(featuresCol="v", labelCol="cls", family="multinomial",
                                   maxIter=200, regParam=1e-4).fit(train)
 
@@ -394,3 +400,70 @@ def sleep_score_study(spark: SparkSession, folder: str) -> DataFrame:
     write_version(cls, root, "predictions_classification")
     write_version(md.f1_table(cls), root, "f1_report")
     return write_and_read(s.comparison(), root, "model_comparison")
+
+
+def score_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the score regression on each month when it is fitted on all months before it.
+
+    Every month adds its sums and its counts per value to those of the earlier months, so no row is
+    read again for a later fit.  The months' predictions are written."""
+    s = Study(spark, folder)
+    columns = [*PREDICTORS, "score"]
+    rows = s.scored.withColumn("test_month", F.trunc("day", "month")).select(*KEY, "test_month", *columns).checkpoint()
+    sums: dict[str, dict] = {}
+    for r in st.pair_sums(rows, columns, by="test_month").collect():
+        sums.setdefault(r["by"], {})[r["x"], r["y"]] = r
+    months = F.array(*[F.lit(m) for m in sorted(sums)])
+    counts = st.value_counts(st.long_form(rows, PREDICTORS, ["test_month"], "feature"), ["test_month", "feature"], "value")
+    known = counts.select(F.explode(F.filter(months, lambda m: m > F.col("test_month").cast("string"))).alias("month"), "feature", "value", "n")
+    known = known.groupBy("month", "feature", "value").agg(F.sum("n").alias("n"))
+    medians = {(r["month"], PREDICTORS.index(r["feature"])): r["percentile"]
+               for r in st.percentiles_of_counts(known, ["month", "feature"], "value", [0.5]).collect()}
+    models = spark.createDataFrame(md.backtest_models(sums, medians, len(PREDICTORS)),
+                                   "test_month string, n_train long, mean double, fill array<double>, coefficients array<double>")
+    terms = [F.coalesce(F.col(c).cast("double"), F.col("fill")[i]) * F.col("coefficients")[i] for i, c in enumerate(PREDICTORS)]
+    predicted = rows.join(F.broadcast(models.withColumn("test_month", F.col("test_month").cast("date"))), "test_month").select(
+        *KEY, "test_month", "n_train", F.col("score").cast("double").alias("label"), "mean",
+        sum(terms, F.col("coefficients")[len(PREDICTORS)]).alias("prediction"))
+    error = F.col("prediction") - F.col("label")
+    return write_and_read(predicted, warehouse_dir(spark), "predictions_backtest").groupBy("test_month", "n_train").agg(
+        F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"),
+        F.sqrt(F.avg((F.col("mean") - F.col("label")) ** 2)).alias("baseline_rmse")).select(
+        "test_month", "n_train", "n_test", "rmse", "bias", "baseline_rmse")
+
+
+def binning_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the score's bin is predicted under each binning method; the predictions are written."""
+    s = Study(spark, folder)
+    scored = s.scored.select(*KEY, "score")
+    bins = {"equal_width": pp.bin_equal_width(scored), "quantile": pp.bin_quantile(scored), "custom": s.custom_bins}
+    rows, predictions = [], []
+    for method, binned in bins.items():
+        study = s.binned(binned)
+        sizes = {r["bin"]: r["count"] for r in study.train().groupBy("bin").count().collect()}
+        majority = min(sizes, key=lambda b: (-sizes[b], b))
+        found = study.classification_predictions().select(F.lit(method).alias("method"), *KEY, "label", "prediction").checkpoint()
+        share = found.agg(F.count("*"), F.avg((F.col("label") == majority).cast("double"))).first()
+        metrics = md.classification_metrics(found)
+        rows.append((method, len(sizes), sum(sizes.values()), *share, metrics["accuracy"], metrics["macro_f1"]))
+        predictions.append(found)
+    write_version(reduce(DataFrame.unionByName, predictions), warehouse_dir(spark), "predictions_by_binning")
+    return spark.createDataFrame(rows, "method string, n_classes int, n_train long, n_test long, majority_accuracy double, "
+                                       "accuracy double, macro_f1 double")
+
+
+def oversampling_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's scores per bin, trained on the rows as they are and with rare bins' rows repeated;
+    the predictions of both are written."""
+    s = Study(spark, folder)
+    train = s.train()
+    reports, predictions = [], []
+    for training, rows in (("none", train), ("oversampled", pp.oversample(train, "bin", s.seed).checkpoint())):
+        found = s.classification_predictions(s.fit_logistic(rows)).select(F.lit(training).alias("training"), *KEY, "label", "prediction").checkpoint()
+        sizes = rows.groupBy(F.col("bin").cast("string").alias("cls")).agg(F.count("*").alias("n_train"))
+        report = md.f1_table(found).select("cls", "support", "precision", "recall", "f1").where("cls NOT IN ('macro', 'weighted')")
+        zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_train", "support")] + [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")]
+        reports.append(sizes.join(report, "cls", "full").select(F.lit(training).alias("training"), "cls", *zero))
+        predictions.append(found)
+    write_version(reduce(DataFrame.unionByName, predictions), warehouse_dir(spark), "predictions_by_training")
+    return reduce(DataFrame.unionByName, reports)
