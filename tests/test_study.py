@@ -70,3 +70,54 @@ def test_rare_classes_are_repeated_evenly(spark):
     times = {row: first.count(row) for row in data}
     assert sum(times.values()) == 30 and {t for (*_, b), t in times.items() if b == 1} == {3, 4}
     assert {t for (*_, b), t in times.items() if b == 2} == {1, 2} and all(times[r] == 1 for r in data[:10])
+
+
+def scores(spark, values):
+    return spark.createDataFrame([(i, dt.date(2024, 1, 1), v) for i, v in enumerate(values)], "subject_id long, day date, score int")
+
+
+def bins(table):
+    return {r["score"]: r["bin"] for r in table.collect()}
+
+
+def test_bins_hold_their_lower_edge(spark):
+    table = scores(spark, [-1, 0, 69, 70, 84, 85, 100, 101])
+    assert bins(prepare.bin_custom(table)) == {0: 0, 69: 0, 70: 1, 84: 1, 85: 2, 100: 2}
+    assert bins(prepare.bin_equal_width(scores(spark, [20, 39, 40, 60, 99, 100]))) == {20: 0, 39: 0, 40: 1, 60: 2, 99: 3, 100: 3}
+    assert bins(prepare.bin_equal_width(scores(spark, [5, 5]))) == {5: 0}
+    assert bins(prepare.bin_quantile(scores(spark, [1, 2, 3, 4, 5]))) == {1: 0, 2: 1, 3: 2, 4: 3, 5: 3}  # edges 2, 3, 4
+    assert bins(prepare.bin_quantile(scores(spark, [7, 7, 7, 9]))) == {7: 1, 9: 2}  # edges 7, 7, 7.5
+
+
+def test_missing_values_are_filled_and_scaled(spark):
+    day = dt.date(2024, 1, 1)
+    table = spark.createDataFrame([(1, day, 1.0, 4, None), (2, day, None, 4, None), (3, day, 2.0, 4, None), (4, day, 6.0, 4, None)],
+                                  "subject_id long, day date, a double, b int, c double")
+    filled = prepare.impute(table, ["a", "b", "c"])
+    values = {(r["subject_id"], r["feature"]): (r["value"], r["imputed"]) for r in filled.collect()}
+    assert values[2, "a"] == (2.0, True) and values[1, "a"] == (1.0, False) and values[3, "b"] == (4.0, False) and values[4, "c"] == (None, False)
+    scaled = {(r["subject_id"], r["feature"]): r["scaled"] for r in prepare.scale_long(filled).collect()}
+    data = np.array([1, 2, 2, 6.0])
+    assert [scaled[i, "a"] for i in range(1, 5)] == pytest.approx(list((data - data.mean()) / data.std(ddof=1)))
+    assert {scaled[i, "b"] for i in range(1, 5)} == {0.0} and {scaled[i, "c"] for i in range(1, 5)} == {None}
+
+
+def test_rare_classes_go(spark):
+    table = spark.createDataFrame([(1, 0), (1, 0), (1, 1), (2, 0)], "subject_id long, bin int")
+    assert {tuple(r) for r in prepare.drop_rare(table, ["subject_id", "bin"]).collect()} == {(1, 0, 2)}
+
+
+def test_scores_per_class(spark):
+    pairs = [(0, 0), (0, 1), (0, 1), (1, 1), (2, 1)]
+    found = {r["cls"]: r for r in models.f1_table(spark.createDataFrame(pairs, "label int, prediction int")).collect()}
+    assert tuple(found["0"])[1:5] == (1, 0, 2, 3) and found["0"]["f1"] == pytest.approx(0.5)
+    assert tuple(found["1"])[1:5] == (1, 3, 0, 1) and found["1"]["f1"] == pytest.approx(0.4) and tuple(found["2"])[1:] == (0, 0, 1, 1, 0.0, 0.0, 0.0)
+    assert found["macro"]["f1"] == pytest.approx(0.3) and found["weighted"]["f1"] == pytest.approx((3 * 0.5 + 0.4) / 5) and found["macro"]["support"] == 5
+
+
+def test_trend_lines_and_profile(spark):
+    table = spark.createDataFrame([(1, 3.0, 1.0, 5.0), (2, 5.0, 2.0, 5.0), (3, 9.0, 4.0, 5.0), (4, None, 9.0, None)], "id int, y double, x double, same double")
+    lines = {r["x"]: tuple(r)[1:] for r in stats.trend_lines(table, "y", ["x", "same"]).collect()}
+    assert lines["x"] == (3, pytest.approx(2), pytest.approx(1), pytest.approx(1)) and lines["same"] == (3, None, None, None)
+    profile = {r["column_name"]: tuple(r)[1:] for r in stats.profile(table, ["y", "x"], ["id"]).collect()}
+    assert profile["y"] == (4, 1, pytest.approx(17 / 3), pytest.approx(np.std([3, 5, 9], ddof=1)), 3.0, 9.0, 5.0) and profile["x"][-1] == 3.0
