@@ -10,6 +10,8 @@ lose it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` looks at it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _lines_needed(sizes: Column) -> Column:
     """How many of the first lines, whose lengths are given, make a chunk; null if all are too few."""
     def one_more(state: Column, size: Column) -> Column:
@@ -53,9 +60,13 @@ def chunks(docs: DataFrame) -> DataFrame:
         needed = _lines_needed(F.reverse(F.slice("sizes", i + 2 - reach, reach)))
         return F.struct((i + 1 - needed).alias("first"), needed.alias("lines"))
 
+    def both(begun: Column) -> Column:
+        # a chunk that begins and ends where another one does is the same
+        known = F.filter(F.transform(numbers, ending), lambda c: ~F.get(begun, c["first"])["lines"].eqNullSafe(c["lines"]))
+        return F.concat(begun, known)
+
     numbers = F.sequence(F.lit(0), F.size("sizes") - 1)
-    cut = hashed.select("id", "key", "hashes", F.explode(F.array_distinct(F.concat(
-        F.transform(numbers, beginning), F.transform(numbers, ending)))).alias("c")).where("c.lines is not null")
+    cut = hashed.select("id", "key", "hashes", F.explode(_once(F.transform(numbers, beginning), both)).alias("c")).where("c.lines is not null")
     return cut.select("id", "key", "c.first", "c.lines", F.xxhash64(F.slice("hashes", F.col("c.first") + 1, F.col("c.lines"))).alias("hash"))
 
 
@@ -75,12 +86,12 @@ def _without(text: Column, cuts: str) -> Column:
         begin = F.coalesce(F.get(cuts, i - 1)["first"] + F.get(cuts, i - 1)["lines"], F.lit(0))
         return F.struct(begin.alias("begin"), F.get(cuts, i)["first"].alias("end"))
 
-    kept = F.transform(F.sequence(F.lit(0), F.size(cuts)), between)
-    return F.aggregate(
-        kept, F.struct(_lines(text).alias("lines"), F.array().cast("array<string>").alias("parts")),
-        lambda state, k: F.struct(state["lines"].alias("lines"), F.concat(state["parts"], F.slice(
-            state["lines"], k["begin"] + 1, F.coalesce(k["end"], F.size(state["lines"])) - k["begin"])).alias("parts")),
-        lambda state: F.array_join(state["parts"], "\n"))
+    def joined(lines: Column) -> Column:
+        kept = F.transform(F.sequence(F.lit(0), F.size(cuts)), between)
+        return F.array_join(F.flatten(F.transform(kept, lambda k: F.slice(
+            lines, k["begin"] + 1, F.coalesce(k["end"], F.size(lines)) - k["begin"]))), "\n")
+
+    return _once(_lines(text), joined)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,9 +119,10 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same_document = F.col("id").eqNullSafe(F.col("d_id")) & (F.col("key") == F.col("d_key"))
     shared = texts.join(by_document(repeated, "first", "lines", "hash").hint("shuffle_hash"), same_document)
     # both the least and the greatest text of a hash: equal only if all its chunks are the same bytes
-    passages = (shared.select("id", "key", _lines(F.col("text")).alias("text"), F.explode("cuts").alias("c"))
-                .select("c.hash", F.array_join(F.slice("text", F.col("c.first") + 1, F.col("c.lines")), "\n").alias("passage"),
-                        F.struct("id", "key", "c.first").alias("at")))
+    cut_out = _once(_lines(F.col("text")), lambda lines: F.transform("cuts", lambda c: F.struct(
+        c["hash"].alias("hash"), c["first"].alias("first"), F.array_join(F.slice(lines, c["first"] + 1, c["lines"]), "\n").alias("passage"))))
+    passages = shared.select("id", "key", F.explode(cut_out).alias("c")).select(
+        "c.hash", "c.passage", F.struct("id", "key", "c.first").alias("at"))
     owners = (passages.groupBy("hash").agg(F.min("passage").alias("least"), F.max("passage").alias("most"), F.min("at").alias("at"))
               .where("least = most").select("hash", "at").checkpoint())
     # a chunk that overlaps its own first copy, as in a line repeated over and over, does not take lines from it
