@@ -2,10 +2,10 @@
 
 Pages are written as gzipped WARC records, several archives at a time; a page
 whose payload another page already holds becomes a revisit record.  The index
-has one line per capture, sorted by reversed-host URL key and stored in
-compressed blocks.  A sparse directory keeps each block's first key and place.
-A lookup binary-searches the directory, range-reads one block, finds its lines
-there and range-reads the records.
+has one line per capture, sorted by reversed-host URL key and page, and stored in
+compressed blocks.  Each index file ends with a sparse directory of its blocks'
+first lines.  A lookup binary-searches the files' ranges and the directory, range-reads
+one block, finds its lines there and range-reads the records.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -103,7 +104,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     same = [F.sha1("html").alias("sha1"), F.octet_length("html").alias("bytes")]
     held = (rows.select("page_id", *same).where(F.col("bytes") >= least_revisit_bytes).groupBy("sha1", "bytes")
             .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    joined = rows.select("*", *same).join(held.hint("shuffle_hash"), ["sha1", "bytes"], "left")
+    # checkpointed, so that Spark may deal the pages of one payload to several tasks of the join
+    joined = rows.select("*", *same).join(held.checkpoint().hint("shuffle_hash"), ["sha1", "bytes"], "left")
     refers_to = F.when(F.col("page_id") != F.col("holder"), F.col("holder"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,40 +151,49 @@ def read_records(captures: DataFrame) -> DataFrame:
     return placed.sortWithinPartitions("file", "offset").mapInPandas(read, _RECORD)
 
 
+def _place(key: str, page_id: int | float | None) -> tuple:
+    """A capture's place in the order of the index: by URL key, then by page, those without id first."""
+    return (key, page_id is not None, page_id or 0)
+
+
 def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Write the captures as sorted, compressed blocks; returns the directory: ``first_key``,
-    ``file``, ``offset`` and ``length`` of each block, in key order."""
+    """Write the captures as sorted, compressed blocks; returns one row per index file, with
+    its first and last capture and the place of its directory."""
     n = max(1, int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # many captures of one key spread over partitions by page
     ordered = captures.repartitionByRange(n, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name, stream, offset, lines = f"{folder}/captures-{uuid.uuid4().hex}.idx.gz", None, 0, []
+        name, stream, offset, lines, blocks = f"{folder}/captures-{uuid.uuid4().hex}.idx.gz", None, 0, [], []
 
-        def block() -> pd.DataFrame:
+        def append(rows: list) -> tuple[int, int]:
             nonlocal offset, stream
             if stream is None:
                 system, path = locate(name)
                 stream = system.open_output_stream(path, compression=None)
-            packed = gzip.compress("\n".join(json.dumps(line) for line in lines).encode(), 6)
+            packed = gzip.compress("\n".join(map(json.dumps, rows)).encode(), 6)
             stream.write(packed)
             offset += len(packed)
-            return pd.DataFrame({"first_key": [lines[0]["url_key"]], "last_key": [lines[-1]["url_key"]], "file": [name],
-                                 "offset": [offset - len(packed)], "length": [len(packed)]})
+            return offset - len(packed), len(packed)
 
         for batch in batches:
             for line in batch.astype({"page_id": object}).where(batch.notna(), None).to_dict("records"):
-                lines.append(line)
                 if len(lines) == block_lines:
-                    yield block()
+                    blocks.append([lines[0]["url_key"], lines[0]["page_id"], *append(lines)])
                     lines = []
+                lines.append(line)
         if lines:
-            yield block()
-        if stream is not None:
+            blocks.append([lines[0]["url_key"], lines[0]["page_id"], *append(lines)])
+            at, length = append(blocks)
             stream.close()
+            ends = [json.dumps(end) for end in (blocks[0][:2], [lines[-1]["url_key"], lines[-1]["page_id"]])]
+            yield pd.DataFrame([(*ends, name, at, length)], columns=["first", "last", "file", "offset", "length"])
+
+    return ordered.mapInPandas(write, "first string, last string, file string, offset long, length long").checkpoint()
+
 
-    blocks = "first_key string, last_key string, file string, offset long, length long"
-    return ordered.mapInPandas(write, blocks).checkpoint().orderBy("first_key", "last_key")
+def _lines(name: str, offset: int, length: int) -> list:
+    return [json.loads(line) for line in gzip.decompress(_range(name, offset, length)).splitlines()]
 
 
 def _range(name: str, offset: int, length: int) -> bytes:
@@ -192,37 +203,61 @@ def _range(name: str, offset: int, length: int) -> bytes:
 
 
 class CaptureIndex:
-    """Lookups by URL.  The directory has a row per ``BLOCK_LINES`` captures and is held in memory."""
-
-    def __init__(self, directory: list) -> None:
-        self._blocks = [tuple(row) for row in directory]
-        self._first = [block[0] for block in self._blocks]
+    """Lookups in the index, given the rows of its files.  One directory and one block are kept in
+    memory, so that sorted lookups read each once."""
+
+    def __init__(self, files: list) -> None:
+        self._files = sorted((_place(*json.loads(first)), _place(*json.loads(last)), file, offset, length)
+                             for first, last, file, offset, length in files)
+        self._ends = [last for _, last, *_ in self._files]
+        self._directory = lru_cache(1)(_lines)
+        self._block = lru_cache(1)(_lines)
+
+    def captures(self, low: tuple, high: tuple) -> Iterator[dict]:
+        """The index lines from one place to another, both included."""
+        for first, _, file, offset, length in self._files[bisect.bisect_left(self._ends, low):]:
+            if first > high:
+                return
+            blocks = self._directory(file, offset, length)
+            # equal places may reach over several blocks
+            at = max(0, bisect.bisect_left(blocks, low, key=lambda block: _place(*block[:2])) - 1)
+            for key, page_id, start, size in blocks[at:]:
+                if _place(key, page_id) > high:
+                    return
+                lines = self._block(file, start, size)
+                for line in lines[bisect.bisect_left(lines, low, key=lambda line: _place(line["url_key"], line["page_id"])):]:
+                    if _place(line["url_key"], line["page_id"]) > high:
+                        return
+                    yield line
 
     def pages(self, url: str) -> list[dict]:
         """The captured pages of a URL, by page id, with the payload of each (a revisit has none)."""
-        key, found = url_key(url), []
-        at = bisect.bisect_left(self._first, key)
-        for _, last, file, offset, length in self._blocks[max(0, at - 1):]:
-            lines = [json.loads(line) for line in gzip.decompress(_range(file, offset, length)).splitlines()]
-            if lines[0]["url_key"] > key:
-                break
-            at = bisect.bisect_left(lines, key, key=lambda line: line["url_key"])
-            while at < len(lines) and lines[at]["url_key"] == key:
-                line = lines[at]
-                found.append(parse(gzip.decompress(_range(line["file"], line["offset"], line["length"]))))
-                at += 1
-            if last > key:
-                break
+        key = url_key(url)
+        found = [parse(gzip.decompress(_range(line["file"], line["offset"], line["length"])))
+                 for line in self.captures((key, False, 0), (key, True, float("inf")))]
         return sorted(found, key=lambda page: (page["page_id"] is None, page["page_id"]))
 
 
-def capture_lines(captures: DataFrame, directory: DataFrame) -> DataFrame:
-    """The index read back in Spark: every line of every block."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file, offset, length in batch.itertuples(index=False):
-                yield pd.DataFrame(map(json.loads, gzip.decompress(_range(file, offset, length)).splitlines())).astype(
-                    {"page_id": "Int64"})
+def find_captures(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """Look up pages (``url_key``, ``page_id``) in the index and return their lines, those of a repeated page once.
 
-    return directory.select("file", "offset", "length").repartition(
-        captures.sparkSession.sparkContext.defaultParallelism).mapInPandas(read, captures.schema)
+    Tasks look up neighbouring pages in order.  Each holds the ranges of all index files, of
+    which there are as many as shuffle partitions.
+    """
+    ranges = [tuple(row) for row in files.collect()]
+    columns = [c.split()[0] for c in _CAPTURE.split(", ")]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, last = CaptureIndex(ranges), None
+        for batch in batches:
+            found = []
+            for key, page_id in batch.itertuples(index=False):
+                place = _place(key, None if page_id is None else int(page_id))
+                if place != last:
+                    found += index.captures(place, place)
+                last = place
+            yield pd.DataFrame(found, columns=columns).astype({"page_id": "Int64"})
+
+    n = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = wanted.repartitionByRange(n, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+    return ordered.select("url_key", F.col("page_id").cast("string")).mapInPandas(search, _CAPTURE)

@@ -16,7 +16,7 @@ def test_archives_round_trip_through_the_index(spark, tmp_path):
     table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("key", F.lit(1)).repartition(4)
     captures = pages.write_archives(table, str(tmp_path))
     directory = pages.write_index(captures, str(tmp_path), block_lines=7)
-    found = pages.read_records(pages.capture_lines(captures, directory)).collect()
+    found = pages.read_records(pages.find_captures(captures, directory)).collect()
     holder = {}
     for page_id, _, html in rows:
         if page_id is not None:
@@ -36,11 +36,22 @@ def test_archives_round_trip_through_the_index(spark, tmp_path):
     assert len(index.pages(rows[3][1])) == 2
 
 
+def test_many_pages_of_one_address_and_payload(spark, tmp_path):
+    rows = [(i, "http://x.example/", "the same") for i in range(200)] + [(None, "http://x.example/", "other")] * 9
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    captures = pages.write_archives(table, str(tmp_path))
+    index = pages.write_index(captures, str(tmp_path), block_lines=4)
+    few = captures.where("page_id % 50 = 7 OR page_id IS NULL")
+    found = pages.read_records(pages.find_captures(few, index)).collect()
+    assert sorted((r["page_id"] or -1, r["refers_to"]) for r in found if r["page_id"]) == [(i, 199) for i in (7, 57, 107, 157)]
+    assert len(found) == 13 and len(pages.CaptureIndex(index.collect()).pages("http://x.example/")) == 209
+
+
 def test_empty_archive(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     captures = pages.write_archives(none, str(tmp_path))
     directory = pages.write_index(captures, str(tmp_path))
-    assert pages.read_records(pages.capture_lines(captures, directory)).count() == 0
+    assert pages.read_records(pages.find_captures(captures, directory)).count() == 0
     assert pages.CaptureIndex(directory.collect()).pages("http://x.example/") == []
 
 
