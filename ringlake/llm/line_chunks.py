@@ -118,13 +118,13 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     same_document = F.col("id").eqNullSafe(F.col("d_id")) & (F.col("key") == F.col("d_key"))
     shared = texts.join(by_document(repeated, "first", "lines", "hash").hint("shuffle_hash"), same_document)
-    # both the least and the greatest text of a hash: equal only if all its chunks are the same bytes
     cut_out = _once(_lines(F.col("text")), lambda lines: F.transform("cuts", lambda c: F.struct(
         c["hash"].alias("hash"), c["first"].alias("first"), F.array_join(F.slice(lines, c["first"] + 1, c["lines"]), "\n").alias("passage"))))
     passages = shared.select("id", "key", F.explode(cut_out).alias("c")).select(
         "c.hash", "c.passage", F.struct("id", "key", "c.first").alias("at"))
-    owners = (passages.groupBy("hash").agg(F.min("passage").alias("least"), F.max("passage").alias("most"), F.min("at").alias("at"))
-              .where("least = most").select("hash", "at").checkpoint())
+    # grouped by their bytes: a hash with two passages has chunks that differ
+    owners = (passages.groupBy("hash", "passage").agg(F.min("at").alias("at")).drop("passage")
+              .groupBy("hash").agg(F.min("at").alias("at"), F.count("*").alias("n")).where("n = 1").select("hash", "at").checkpoint())
     # a chunk that overlaps its own first copy, as in a line repeated over and over, does not take lines from it
     doomed = repeated.join(owners, "hash").where(
         (F.struct("id", "key") != F.struct("at.id", "at.key")) | (F.col("first") >= F.col("at.first") + F.col("lines")))
