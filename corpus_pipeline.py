@@ -50,8 +50,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their token ids and their places in sequences.
 
-    The files of the mix follow each other in training order, and so do their sequences."""
-    return packing.pack(docs, vocabulary(), stretch=F.col("_metadata.file_name"))
+    The numbered files of the mix follow each other in training order, and so do their sequences."""
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    return packing.pack(docs, vocabulary(), stretch=number)
 
 
 STAGES = [
