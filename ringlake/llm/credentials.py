@@ -92,8 +92,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reposi
     texts = hits.groupBy("hash", "key").agg(F.min(F.struct("repository", "owner")).alias("holder")).select("hash", "holder.*")
     holders = (texts.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
                .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")).checkpoint())
     example = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
+    # checkpointed, so that Spark may deal the hits of one value to several tasks of the join
     judged = hits.join(holders, "hash").withColumn("example", example).where(based | ~F.col("example"))
     span = F.struct("start", "kind", "stop")
     spans = judged.groupBy("n").agg(

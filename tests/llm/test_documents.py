@@ -41,6 +41,20 @@ def test_secret_spans_are_found_and_judged_by_owner(spark):
     assert found[5, 0]["all_text"] == ""
 
 
+def test_fixed_kinds_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    # pieces of made-up credentials, in any order
+    pieces = ["password", "Api_Key", "apikey", "TOKEN", "secret", "=", ":", " ", "'", '"', "\n", "AKIA", "AKIAIOSFODNN7", "QQ7Z", "0f3a9c1e", "deadbeef77", "é",
+              "🙂", "hunter2", "x.y/z+", "-", "_"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 40))) for _ in range(400)]
+    patterns = [(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 6), ("AKIA[A-Z0-9]+", 0, 0, 20), ("[0-9a-f]+", 0, 0, 24)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a"))
+    found = {r["doc_id"]: [(s["start"], s["kind"], s["stop"]) for s in r["base"]] for r in credentials.scan(table).collect()}
+    wanted = {i: sorted((m.start(), kind, m.end()) for kind, (pattern, flags, group, least) in enumerate(patterns)
+                        for m in re.finditer(pattern, text, flags) if len(m[group]) >= least) for i, text in enumerate(texts)}
+    assert found == wanted and {kind for spans in wanted.values() for _, kind, _ in spans} == {0, 1, 2}
+
+
 def test_copies_of_a_document_do_not_hide_its_secret(spark):
     # made-up credentials
     own, twice, shared = "zx81-KLmn42-PQrs77-tuVW09", "qk53-RSab19-TUcd28-vwEF37", "ab12-CDef34-GHij56-klMN78"
