@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ringlake.functions import local_clock
 from ringlake.operators import joins
 from ringlake.operators import sessions as ss
+from ringlake.operators.stats import long_form
 from ringlake.plans import loads
 from ringlake.plans.context import Landing
 
@@ -385,3 +386,23 @@ def score_rolling_trend(spark: SparkSession, folder: str) -> DataFrame:
     scores = [getattr(land, f"daily_{kind}").select("subject_id", F.lit(kind).alias("kind"), "day", "score", "pending")
               for kind in ("sleep", "readiness", "activity")]
     return rolling_means(reduce(DataFrame.unionByName, scores))
+
+
+def deviations(measures: DataFrame, least: int = 14) -> DataFrame:
+    """How many standard deviations each value of ``measures`` (subject_id, day, measure, value) lies from
+    the mean of the subject's earlier ones; unknown until there are ``least`` of them."""
+    earlier = Window.partitionBy("subject_id", "measure").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    value = F.col("value")
+    known = measures.where(value.isNotNull()).select(
+        "*", F.count("*").over(earlier).alias("n_baseline"), F.avg(value).over(earlier).alias("_mean"),
+        # equal values may leave a rounded deviation above zero
+        F.when(F.min(value).over(earlier) < F.max(value).over(earlier), F.stddev_samp(value).over(earlier)).alias("_spread"))
+    enough = F.col("n_baseline") >= least
+    return known.select("subject_id", "day", "measure", "value", "n_baseline", F.when(enough, F.col("_mean")).alias("baseline_mean"),
+                        F.when(enough, (value - F.col("_mean")) / F.col("_spread")).alias("deviation"))
+
+
+def vital_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each night's vital measures against the subject's own baseline."""
+    vitals = ss.main_sleep(Landing(spark, folder).unlinked_sessions)
+    return deviations(long_form(vitals, ss.MAIN_SLEEP_MEASURES, ["subject_id", "day"], "measure"))

@@ -281,3 +281,20 @@ SELECT a.subject_id, a.kind, a.day, a.score, a.pending,
 FROM s a JOIN s b ON b.subject_id = a.subject_id AND b.kind = a.kind AND b.day BETWEEN a.day - 13 AND a.day
 GROUP BY ALL
 """
+
+VITAL_DEVIATIONS_SQL = f"""
+WITH {LOADED_CTES}, {MAIN_SLEEP_CTE},
+m AS (
+  SELECT subject_id, day, measure, value::DOUBLE AS value
+  FROM (SELECT subject_id, day, average_breath::DOUBLE AS average_breath, average_heart_rate::DOUBLE AS average_heart_rate,
+               average_hrv::DOUBLE AS average_hrv, latency::DOUBLE AS latency, lowest_heart_rate::DOUBLE AS lowest_heart_rate,
+               bedtime_start_delta::DOUBLE AS bedtime_start_delta FROM vitals)
+  UNPIVOT (value FOR measure IN (average_breath, average_heart_rate, average_hrv, latency, lowest_heart_rate, bedtime_start_delta))
+)
+SELECT a.subject_id, a.day, a.measure, a.value, count(b.value) AS n_baseline,
+       CASE WHEN count(b.value) >= 14 THEN avg(b.value) END AS baseline_mean,
+       CASE WHEN count(b.value) >= 14 AND min(b.value) < max(b.value)
+            THEN (a.value - avg(b.value)) / stddev_samp(b.value) END AS deviation
+FROM m a LEFT JOIN m b ON b.subject_id = a.subject_id AND b.measure = a.measure AND b.day < a.day
+GROUP BY a.subject_id, a.day, a.measure, a.value
+"""

@@ -65,3 +65,8 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name,job,sql", STATEMENTS, ids=[s[0] for s in STATEMENTS])
 def test_job_matches_statement(spark, folder, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_vital_deviations_match_statement(spark, folder):
+    # means of values with three decimals often end in a 5 at the seventh digit, so more digits count
+    assert_same(features.vital_deviations(spark, folder), duck(folder), features_sql.VITAL_DEVIATIONS_SQL, digits=10)
