@@ -42,9 +42,12 @@ def test_snapshots_are_replaced_pull_by_pull(spark, tmp_path):
         return {(r["request_id"], r["pos"], r["payload"]) for r in snapshots.read_snapshot(spark, root).collect()}
 
     snapshots.write_snapshot(packets, requests, root)
+    assert len(list((tmp_path / "snapshots").glob("*/*/*/*"))) == 2  # no folder without packets
     assert saved() == {(1, 0, '{"a":1}'), (1, 1, '{"a":"é\\n"}'), (3, 0, "{}")}  # the failed request delivered nothing
     snapshots.write_snapshot(packets.where("request_id = 1 AND pos = 0"), requests.where("request_id = 1"), root)
     assert saved() == {(1, 0, '{"a":1}'), (3, 0, "{}")}
+    snapshots.write_snapshot(packets.where("false"), requests.where("request_id = 1"), root)
+    assert saved() == {(3, 0, "{}")}
 
 
 def test_pull_files_keep_positions_and_report_broken_payloads(spark, tmp_path):
