@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from ringlake.plans import checks, features, files, intake
+from ringlake.plans import checks, context, features, files, intake
 
 
 def uid(n):
@@ -127,3 +127,16 @@ def test_newest_export_wins(spark, folder):
     assert [tuple(r)[:4] for r in found] == [(1, day(2), day(4), 60)]
     again = files.export_csv_scan(spark, folder).collect()
     assert [(r["subject_id"], r["day"], r["score"], r["contributors_latency"]) for r in again] == [(1, day(2), 60, None)]
+
+
+def test_larger_sample_tables_are_grouped_by_more_tasks(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 7, "heartrate", "x", at(3), 200)], "request_id long, subject_id long, collection string, file_name string, "
+                          "pulled_at timestamp, http_status int").write.parquet(str(tmp_path / "pulls.parquet"))
+    samples = spark.range(40).selectExpr("7L AS subject_id", "1L AS request_id", "concat('2024-03-02T08:00:', id + 10, '-08:00') AS timestamp",
+                                         "60 AS bpm", "'rest' AS source", "false AS pending")
+    samples.union(samples).write.parquet(str(tmp_path / "heartrate.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(context, "ROWS_PER_TASK", 5)
+    for found in (intake.local_day(spark, str(tmp_path)), context.Landing(spark, str(tmp_path)).heartrate):
+        assert found.count() == 40
+        assert found.rdd.getNumPartitions() == cores * -(-80 // (cores * 5))
