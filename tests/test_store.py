@@ -9,7 +9,7 @@ from ringlake.operators import models
 from ringlake.plans import checks, deletes, load_jobs, nightly, schema
 from ringlake.plans.context import Landing
 from ringlake.sources.manifest import append_manifest
-from ringlake.sources.tables import read_latest, write_version
+from ringlake.sources.tables import parts, read_latest, versions, write_version
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,9 @@ def test_deletes_keep_all_columns_and_follow_each_other(spark, loaded):
     assert after["heartrate"][1] == {
         tuple(None if (i == link and v in cleared_ids) or (i == activity and v in gone_activity) else v for i, v in enumerate(r))
         for r in before["heartrate"][1]}
+    newest = versions(spark, loaded.root, "heartrate")[-1]
+    folders = parts(spark, loaded.root, "heartrate", newest).values()
+    assert 0 < sum(f.startswith(f"v={newest:06d}/") for f in folders) < len(folders)  # days without such links keep their files
 
 
 def test_refused_delete_writes_nothing_and_an_allowed_one_keeps_columns(spark):
