@@ -64,6 +64,25 @@ def test_pull_files_keep_positions_and_report_broken_payloads(spark, tmp_path):
     assert found == {("workout", 0, False, '{"n":0}'), ("workout", 1, False, '{"n":2}'), ("sleep_time", None, True, None)}
 
 
+def test_pulls_share_their_subjects_folder(spark, tmp_path):
+    names = [f"2024-03-{d:02}_to_2024-03-{d + 1:02}.json" for d in range(1, 9)]
+    requests = spark.createDataFrame([(i, i % 2, name, "workout", DAY, True, True) for i, name in enumerate(names)],
+                                     "request_id long, subject_id long, file_name string, collection string, pulled_at date, ok boolean, name_ok boolean")
+    root = tmp_path / "pulls"
+
+    def saved(payload):
+        packets = spark.createDataFrame([(i, 0, payload) for i in range(len(names))], "request_id long, pos int, payload string")
+        snapshots.write_pull_files(packets, requests, str(root))
+        assert {str(p.relative_to(root)) for p in root.rglob("*")} == {"subject_id=0", "subject_id=1"} | {
+            f"subject_id={i % 2}/{name}" for i, name in enumerate(names)}
+        return [(r["subject_id"], r["pull_start"].day, r["payload"]) for r in snapshots.read_pull_files(spark, str(root)).collect()]
+
+    for payload in ('{"a":"é"}', '{"a":1}'):  # a second save replaces the files of the first
+        assert sorted(saved(payload)) == sorted((i % 2, i + 1, payload) for i in range(len(names)))
+    snapshots.write_pull_files(spark.createDataFrame([], "request_id long, pos int, payload string"), requests.where("false"), str(tmp_path / "none"))
+    assert snapshots.read_pull_files(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_exports_keep_nulls_and_reject_another_header(spark, tmp_path):
     values = [(81, DAY, 1, None, 3, 4, 5, 6, 7, 9), (None, DAY, None, None, None, None, None, None, None, 10)]
     rows = spark.createDataFrame(values, exports.SLEEP_EXPORT_SCHEMA)
