@@ -32,10 +32,13 @@ _SAMPLE = ["subject_id", "hour_start", "ts", "source"]
 
 
 def deliveries(rows: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Possible readings of successful requests, with their hour and their time of arrival."""
-    ok = requests(pulls).filter("ok").select("request_id", "pulled_at")
-    return (rows.join(ok, "request_id").filter(~bad_bpm(F.col("bpm"))).withColumn("ts", instant(F.col("timestamp")))
-            .filter(F.col("ts").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "ts")))
+    """Possible readings of successful requests, with their hour and their time of arrival.
+
+    The request log grows with all that was ever pulled, so it is never sent to the driver."""
+    ok = requests(pulls).filter("ok").select("request_id", "pulled_at").hint("shuffle_hash")
+    # a generator's result is filtered as it is, where a column's text would be parsed again for the filter
+    read = rows.filter(~bad_bpm(F.col("bpm"))).select("*", F.inline(F.array(F.struct(instant(F.col("timestamp")).alias("ts")))))
+    return read.filter(F.col("ts").isNotNull()).join(ok, "request_id").withColumn("hour_start", F.date_trunc("hour", "ts"))
 
 
 def _forgotten(rows: DataFrame, batch_id: int, root: str, watermark: int) -> list[str]:
@@ -66,13 +69,23 @@ def fold(rows: DataFrame, batch_id: int, root: str, watermark: int | None = None
     stored = read_latest(rows.sparkSession, root, STATE, before=batch_id)
     if stored is not None:
         state = state.unionByName(stored.filter(day.isin(days)))
-    state = state.groupBy(*_SAMPLE).agg(F.min("final").alias("final"), F.max("open").alias("open"))
+    # few samples repeat, so grouping them before they are dealt out would only sort them once more
+    state = state.repartition(*_SAMPLE).groupBy(*_SAMPLE).agg(F.min("final").alias("final"), F.max("open").alias("open"))
     replace_parts(state, root, STATE, [*days, *forgotten], day, order=_SAMPLE, version=batch_id)
     state = read_latest(rows.sparkSession, root, STATE, before=batch_id + 1).filter(day.isin(days))
     samples = state.select("subject_id", "ts", F.coalesce("final.bpm", "open.bpm").alias("bpm"))
     replace_parts(hourly_batch(samples), root, HOURLY, days, day, order=["subject_id", "hour_start"], version=batch_id)
 
 
+def _fold_files(rows: DataFrame, batch_id: int, pulls: DataFrame, root: str, watermark: int | None) -> None:
+    """``fold`` the samples of newly landed files; they are read and matched to their requests once."""
+    arrived = deliveries(rows, pulls).persist()
+    try:
+        fold(arrived, batch_id, root, watermark)
+    finally:
+        arrived.unpersist()
+
+
 def hourly_stream(spark: SparkSession, source: str, pulls: DataFrame, root: str, checkpoint: str,
                   files_per_batch: int | None = None, watermark: int | None = None) -> DataFrame:
     """Process every new heart-rate file, then return the hourly summary table."""
@@ -80,7 +93,7 @@ def hourly_stream(spark: SparkSession, source: str, pulls: DataFrame, root: str,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda rows, batch_id: fold(deliveries(rows, pulls), batch_id, root, watermark))
+             .foreachBatch(lambda rows, batch_id: _fold_files(rows, batch_id, pulls, root, watermark))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     latest = read_latest(spark, root, HOURLY)

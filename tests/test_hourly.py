@@ -68,3 +68,11 @@ def test_batches_and_restarts_do_not_change_the_hours(spark, landed, watermark):
             assert read_latest(spark, store, hourly.TOO_LATE).count() == late
     state = parts(spark, store, hourly.STATE, versions(spark, store, hourly.STATE)[-1])
     assert ("part=2024-03-01" in state) == (watermark is None)  # the watermark has passed the first day
+
+
+def test_the_request_log_is_not_sent_to_the_driver(spark, landed):
+    pulls, rows = landed
+    table = spark.createDataFrame(pulls, "request_id long, pulled_at timestamp, http_status int").selectExpr(
+        "*", "1L subject_id", "'heartrate' collection", "'x' file_name")
+    found = hourly.deliveries(spark.createDataFrame(rows, hourly.HEARTRATE_SCHEMA), table)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
