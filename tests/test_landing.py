@@ -140,3 +140,4 @@ def test_larger_sample_tables_are_grouped_by_more_tasks(spark, tmp_path, monkeyp
     for found in (intake.local_day(spark, str(tmp_path)), context.Landing(spark, str(tmp_path)).heartrate):
         assert found.count() == 40
         assert found.rdd.getNumPartitions() == cores * -(-80 // (cores * 5))
+    assert len(checks.surrogate_key(spark, str(tmp_path)).inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
