@@ -4,8 +4,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from ringlake.plans import checks, context, features, files, intake
+from ringlake.functions import strict_date
+from ringlake.plans import checks, context, features, files, intake, loads
 
 
 def uid(n):
@@ -141,3 +143,15 @@ def test_larger_sample_tables_are_grouped_by_more_tasks(spark, tmp_path, monkeyp
         assert found.count() == 40
         assert found.rdd.getNumPartitions() == cores * -(-80 // (cores * 5))
     assert len(checks.surrogate_key(spark, str(tmp_path)).inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_sample_times_are_read_once(spark, folder):
+    samples = loads.heartrate_candidates(context.Landing(spark, folder)).where("ts IS NOT NULL")
+    plan = samples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(timestamp") + plan.count("cast(timestamp#") == 1, plan
+
+
+def test_only_whole_dates_are_days(spark):
+    texts = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02", "2024-02-09\n", " 2024-02-09", "2024-02-09T08", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(strict_date(F.col("text"))).collect()
+    assert [r[0] for r in found] == [day(29, 2)] + [None] * 7
