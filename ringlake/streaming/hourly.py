@@ -62,17 +62,17 @@ def fold(rows: DataFrame, batch_id: int, root: str, watermark: int | None = None
                       F.lit(str(batch_id)), version=batch_id)
         forgotten = _forgotten(rows, batch_id, root, watermark)
         rows = late.filter(within)
-    day = F.date_format("hour_start", "yyyy-MM-dd")
+    day = F.to_date("hour_start").cast("string")
     days = [r[0] for r in rows.select(day).distinct().collect()]
     delivery = [F.struct("pulled_at", "request_id", (sign * F.col("bpm")).alias("order"), "bpm") for sign in (-1, 1)]
     state = rows.select(*_SAMPLE, F.when(~F.col("pending"), delivery[0]).alias("final"), F.when(F.col("pending"), delivery[1]).alias("open"))
-    stored = read_latest(rows.sparkSession, root, STATE, before=batch_id)
+    stored = read_latest(rows.sparkSession, root, STATE, before=batch_id, only=days)
     if stored is not None:
-        state = state.unionByName(stored.filter(day.isin(days)))
+        state = state.unionByName(stored)
     # few samples repeat, so grouping them before they are dealt out would only sort them once more
     state = state.repartition(*_SAMPLE).groupBy(*_SAMPLE).agg(F.min("final").alias("final"), F.max("open").alias("open"))
     replace_parts(state, root, STATE, [*days, *forgotten], day, order=_SAMPLE, version=batch_id)
-    state = read_latest(rows.sparkSession, root, STATE, before=batch_id + 1).filter(day.isin(days))
+    state = read_latest(rows.sparkSession, root, STATE, before=batch_id + 1, only=days)
     samples = state.select("subject_id", "ts", F.coalesce("final.bpm", "open.bpm").alias("bpm"))
     replace_parts(hourly_batch(samples), root, HOURLY, days, day, order=["subject_id", "hour_start"], version=batch_id)
 

@@ -76,3 +76,22 @@ def test_the_request_log_is_not_sent_to_the_driver(spark, landed):
         "*", "1L subject_id", "'heartrate' collection", "'x' file_name")
     found = hourly.deliveries(spark.createDataFrame(rows, hourly.HEARTRATE_SCHEMA), table)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_reads_only_the_stored_days_that_it_reaches(spark, monkeypatch):
+    store, read = schema.new_store(spark), []
+
+    def reading(*args, **kwargs):
+        table = read_latest(*args, **kwargs)
+        read.extend(table.inputFiles() if table is not None else [])
+        return table
+
+    monkeypatch.setattr(hourly, "read_latest", reading)
+    for batch, day in enumerate((1, 2, 2)):
+        ts = dt.datetime(2024, 3, day, 9, batch)
+        rows = spark.createDataFrame([(1, batch, ts, ts.replace(minute=0), "rest", 60 + batch, False, ts)],
+                                     "subject_id long, request_id long, ts timestamp, hour_start timestamp, source string, bpm int, pending boolean, pulled_at timestamp")
+        read.clear()
+        hourly.fold(rows, batch, store)
+        assert read and all(f"part=2024-03-0{day}" in file for file in read)
+    assert sorted((r["hour_start"].day, r["n"], r["max_bpm"]) for r in read_latest(spark, store, hourly.HOURLY).collect()) == [(1, 1, 60), (2, 2, 62)]
